@@ -218,7 +218,9 @@ def log_quality_report(
 ) -> DataFrame:
     """One row of findings per registered run with lines."""
     rows = event_lines.join(file_runs, "log_path").groupBy("run_id").agg(F.count("*").alias("rows"))
-    cor = corrupt.filter(F.col("registered")).join(file_runs, "log_path").groupBy(file_runs["run_id"]).agg(F.count("*").alias("corrupt"))
+    cor = corrupt.filter(F.col("registered")).select("log_path", "line").join(file_runs, "log_path").groupBy("run_id").agg(
+        F.count("*").alias("corrupt")
+    )
     te = task_events.groupBy("run_id").agg(
         F.count_if(F.col("failed")).alias("failed"), F.count_if(F.col("killed")).alias("killed")
     )

@@ -170,18 +170,21 @@ def refresh_profiles_upsert(p: Profile, out: str) -> DataFrame:
     )
     gone = old_digests.join(current.select("run_id"), "run_id", "left_anti")
     affected = changed.select("run_id").unionByName(gone.select("run_id"))
+    if affected.isEmpty():
+        return _read(spark, table, PROFILE_COLUMNS)
     stage = os.path.join(out, "staging", uuid.uuid4().hex)
     # New rows for the affected runs, plus the untouched rows of every algo
     # partition that the affected runs live in (old and new algo).
-    sub = Profile(p.event_lines, p.runs.join(changed.select("run_id"), "run_id", "left_semi"), p.phase_rules,
-                  p.excluded_stages, p.accumulable_rules, p.driver_labels, p.bucket_order, p.baseline_timings, p.seed)
-    new_rows = sub.profile_rows
+    new_rows = p.profile_rows.join(changed.select("run_id"), "run_id", "left_semi")
     touched_algos = (
         old_rows.join(affected, "run_id", "left_semi").select("algo")
         .unionByName(new_rows.select("algo")).distinct()
     )
-    keep = old_rows.join(affected, "run_id", "left_anti").join(touched_algos, F.col("algo").eqNullSafe(touched_algos["algo"]), "left_semi")
-    _write(keep.unionByName(new_rows.select(*PROFILE_COLUMNS)), stage, ["algo"])
+    touched_algos = touched_algos.select(F.col("algo").alias("t_algo"))
+    keep = old_rows.join(affected, "run_id", "left_anti")
+    keep = keep.join(touched_algos, keep["algo"].eqNullSafe(touched_algos["t_algo"]), "left_semi")
+    _write(new_rows.select(*PROFILE_COLUMNS), stage, ["algo"])
+    _write(keep, stage, ["algo"], mode="append")
     staged = _read(spark, stage, PROFILE_COLUMNS)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

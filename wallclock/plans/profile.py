@@ -55,18 +55,26 @@ class Profile:
         t = read_tables(spark, folder)
         return cls(**t, **kw)
 
-    def with_parsed_tables(self, folder: str) -> "Profile":
+    PARSED_TABLES = ("file_runs", "task_events", "stage_events", "app_events")
+
+    def with_parsed_tables(self, folder: str, reuse: bool = False) -> "Profile":
         """Write the parsed events once and return a profile that reads them.
 
         Cuts the lineage back to the raw lines: every table of the returned
         profile is computed from narrow Parquet tables instead of decoding the
-        JSON again for each branch of a plan.
+        JSON again for each branch of a plan.  With ``reuse``, tables already
+        complete in ``folder`` are read instead of written again.
         """
         import os
 
-        names = ("task_events", "stage_events", "app_events", "file_runs")
-        for n in names:
-            getattr(self, n).write.mode("overwrite").parquet(os.path.join(folder, n))
+        from wallclock.plans.jobs import exists
+
+        names = self.PARSED_TABLES
+        done = os.path.join(folder, "_COMPLETE")
+        if not (reuse and exists(self.spark, os.path.join(done, "_SUCCESS"))):
+            for n in names:
+                getattr(self, n).write.mode("overwrite").parquet(os.path.join(folder, n))
+            self.spark.range(1).write.mode("overwrite").parquet(done)
         p = Profile(
             self.event_lines, self.runs, self.phase_rules, self.excluded_stages, self.accumulable_rules,
             self.driver_labels, self.bucket_order, self.baseline_timings, self.seed,
@@ -75,6 +83,58 @@ class Profile:
             p.__dict__[n] = self.spark.read.parquet(os.path.join(folder, n))
         return p
 
+    def input_digest(self) -> str | None:
+        """Digest of the files behind the lines and the catalogue, if file-backed."""
+        import hashlib
+
+        files = []
+        try:
+            files = sorted(set(self.event_lines.inputFiles()) | set(self.runs.inputFiles()))
+        except Exception:
+            return None
+        if not files:
+            return None
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        h = hashlib.sha1()
+        h.update(f"{self.event_lines.semanticHash()}|{self.runs.semanticHash()}\n".encode())
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            st = path.getFileSystem(conf).getFileStatus(path)
+            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        return h.hexdigest()[:16]
+
+    def materialized(self, root: str | None = None) -> "Profile":
+        """This profile over parsed tables kept in the shared folder.
+
+        The parsed tables are keyed by a digest of the input files, so every
+        query over the same inputs decodes the logs once.  Without a shared
+        folder (``spark.checkpoint.dir``) or file-backed inputs the profile
+        stays a single lazy plan over the raw lines.
+        """
+        import os
+
+        root = root or self.spark.sparkContext.getCheckpointDir()
+        key = self.input_digest() if root else None
+        if not key:
+            return self
+        return self.with_parsed_tables(os.path.join(root, "wallclock", "parsed", key), reuse=True)
+
+    def restricted(self, run_ids: DataFrame) -> "Profile":
+        """The same profile limited to the runs listed in ``run_ids``.
+
+        Parsed tables already held are filtered rather than parsed again.
+        """
+        p = Profile(
+            self.event_lines, self.runs.join(run_ids, "run_id", "left_semi"), self.phase_rules,
+            self.excluded_stages, self.accumulable_rules, self.driver_labels, self.bucket_order,
+            self.baseline_timings, self.seed,
+        )
+        for n in self.PARSED_TABLES:
+            if n in self.__dict__:
+                p.__dict__[n] = self.__dict__[n].join(run_ids, "run_id", "left_semi")
+        return p
+
     # Lines and membership -------------------------------------------------
 
     @cached_property
@@ -90,7 +150,7 @@ class Profile:
         hash-spread first so decoding runs on every core; a large input
         already scans in many splits and keeps its map-side decode.
         """
-        return spread_if_narrow(self.event_lines, catalog.run_lines(self.event_lines, self.runs))
+        return spread_if_narrow(self.event_lines, catalog.run_lines(self.event_lines, self.runs, owned=self.file_runs))
 
     @cached_property
     def routed_lines(self) -> DataFrame:
@@ -99,7 +159,7 @@ class Profile:
         The task, stage and application branches read this one subtree, so
         the scan and its exchange are planned once and reused.
         """
-        lines = catalog.run_lines(self.event_lines, self.runs).filter(
+        lines = catalog.run_lines(self.event_lines, self.runs, owned=self.file_runs).filter(
             ev.mentions_any(F.col("line"), ev.ROUTED_EVENTS)
         )
         return spread_if_narrow(self.event_lines, lines)

@@ -19,7 +19,8 @@ from wallclock.sources.tables import read_table
 
 
 def _p(spark: SparkSession, folder: str) -> Profile:
-    return Profile.from_folder(spark, folder)
+    """Profile of the tables in ``folder``, over parsed tables when possible."""
+    return Profile.from_folder(spark, folder).materialized()
 
 
 # Sources and parsing ---------------------------------------------------------
@@ -160,7 +161,7 @@ def median_task(spark, folder):
 
 
 def random_task(spark, folder, seed: int = 42):
-    return Profile.from_folder(spark, folder, seed=seed).chosen_task("random")
+    return Profile.from_folder(spark, folder, seed=seed).materialized().chosen_task("random")
 
 
 def executor_summary(spark, folder):

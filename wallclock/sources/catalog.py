@@ -26,7 +26,12 @@ def file_runs(event_lines: DataFrame, runs: DataFrame) -> DataFrame:
 MAX_BROADCAST_FILES = 1_000_000
 
 
-def run_lines(event_lines: DataFrame, runs: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def run_lines(
+    event_lines: DataFrame,
+    runs: DataFrame,
+    max_broadcast_files: int = MAX_BROADCAST_FILES,
+    owned: DataFrame | None = None,
+) -> DataFrame:
     """Lines of registered runs, with their run id: ``(run_id, log_path, line)``.
 
     The file-to-run map is counted first (one pass over the path column
@@ -34,7 +39,7 @@ def run_lines(event_lines: DataFrame, runs: DataFrame, max_broadcast_files: int
     are joined where they are read.  Beyond that it is a shuffle join on
     ``log_path``, where adaptive execution splits the partitions of huge files.
     """
-    fr = file_runs(event_lines, runs)
+    fr = owned if owned is not None else file_runs(event_lines, runs)
     if event_lines.isStreaming or fr.count() <= max_broadcast_files:
         fr = F.broadcast(fr)
     return event_lines.join(fr, "log_path").select("run_id", "log_path", "line")

@@ -12,7 +12,14 @@ LINE_SCHEMA = "log_path string, line string"
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Event log lines (``log_path, line``) stored as Parquet, read as a stream."""
+    import os
+
     r = spark.readStream.schema(LINE_SCHEMA)
+    if os.path.splitext(path.rstrip("/"))[1] == ".parquet":
+        # A single Parquet file (or a folder named like one): the stream source
+        # lists folders, so name it through a one-entry glob in its parent.
+        head, name = os.path.split(path.rstrip("/"))
+        path = os.path.join(head, "{" + name + "}")
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.parquet(path)
