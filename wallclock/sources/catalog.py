@@ -22,8 +22,9 @@ def file_runs(event_lines: DataFrame, runs: DataFrame) -> DataFrame:
     return cands.join(runs.select("path", "run_id"), "path").select("log_path", "run_id")
 
 
-# Largest file-to-run map that is broadcast to the scan of the lines.
-MAX_BROADCAST_FILES = 1_000_000
+# Largest file-to-run map that is broadcast to the scan of the lines: a row is
+# a path and a run id, about 100 bytes, so the broadcast stays near 20 MB.
+MAX_BROADCAST_FILES = 200_000
 
 
 def run_lines(
