@@ -22,27 +22,36 @@ def order_map(bucket_order: DataFrame):
     return pos.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "k")))).scalar()
 
 
+SEGMENTS = "array<struct<position:int,bucket:string,ns:bigint,offset_ns:bigint>>"
+
+
 def laid_out(pairs, omap):
-    """Sort (bucket, ns) pairs by the display order and add segment offsets (ns)."""
+    """Sort (bucket, ns) pairs by the display order and add segment offsets (ns).
+
+    One pass over the sorted array carries the running offset, so each task
+    costs a sort and a scan of its own few buckets.
+    """
     keyed = F.transform(
         pairs,
         lambda p: F.struct(
             F.coalesce(omap[p["bucket"]]["sec"], F.lit(UNLISTED_RANK)).alias("sec"),
             F.coalesce(omap[p["bucket"]]["position"], F.lit(0)).alias("pos"),
             p["bucket"].alias("bucket"),
-            p["ns"].alias("ns"),
+            p["ns"].cast("long").alias("ns"),
         ),
     )
-    s = F.array_sort(keyed)
-    return F.transform(
-        s,
-        lambda x, i: F.struct(
-            (i + 1).cast("int").alias("position"),
+    start = F.struct(F.array().cast(SEGMENTS).alias("segs"), F.lit(0).cast("long").alias("total"))
+
+    def step(acc, x):
+        seg = F.struct(
+            (F.size(acc["segs"]) + 1).cast("int").alias("position"),
             x["bucket"].alias("bucket"),
             x["ns"].alias("ns"),
-            F.aggregate(F.slice(s, 1, i), F.lit(0).cast("long"), lambda acc, y: acc + y["ns"]).alias("offset_ns"),
-        ),
-    )
+            acc["total"].alias("offset_ns"),
+        )
+        return F.struct(F.array_append(acc["segs"], seg).alias("segs"), (acc["total"] + x["ns"]).alias("total"))
+
+    return F.aggregate(F.array_sort(keyed), start, step, lambda acc: acc["segs"])
 
 
 def task_timeline(wide_included: DataFrame, bucket_order: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallclock.operators import checks
 from wallclock.plans.profile import Profile
 
 PROFILE_COLUMNS = ["run_id", "algo", "nodes", "statistic", "bucket", "ns", "seconds", "share"]
@@ -85,13 +86,15 @@ def profile_runs(p: Profile, out: str, materialize: bool = True) -> DataFrame:
     The parsed task, stage and application events are written once and every
     table below is computed from them, so the JSON is decoded once.
     """
-    if materialize:
+    if materialize and not all(n in p.__dict__ for n in p.PARSED_TABLES):
         p = p.with_parsed_tables(os.path.join(out, "parsed"))
     _write(p.corrupt_lines, os.path.join(out, "quarantine"))
     _write(p.profile_rows, os.path.join(out, "breakdown"), ["algo"])
+    breakdown = _read(p.spark, os.path.join(out, "breakdown"), PROFILE_COLUMNS)
     _write(p.validate_tasks, os.path.join(out, "validate_tasks"))
-    _write(p.reconcile_run, os.path.join(out, "reconcile_run"))
-    return _read(p.spark, os.path.join(out, "breakdown"), PROFILE_COLUMNS)
+    # Checked against the written breakdown rather than computing it again.
+    _write(checks.reconcile_run(breakdown, p.run_time), os.path.join(out, "reconcile_run"))
+    return breakdown
 
 
 def write_log_quality_report(p: Profile, out: str) -> DataFrame:
