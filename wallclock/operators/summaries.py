@@ -7,19 +7,32 @@ from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
 from wallclock.operators.select import arg_pick, median_pick
-from wallclock.operators.tasks import bucket_pairs
+from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs, fixed_pairs
 
 CHOSEN_COLUMNS = ["run_id", "stage_id", "task_id", "executor_id", "bucket", "ns"]
 
 
-def mean_task(bucket_rows: DataFrame, keys=("run_id", "stage_id")) -> DataFrame:
+def mean_task(wide_included: DataFrame, keys=("run_id", "stage_id")) -> DataFrame:
     """Mean of every bucket over the group's tasks (sum div task count).
 
-    Every task of a stage carries every bucket of the stage, so the row count
-    of a (group, bucket) is the group's task count.  Partial aggregation runs
-    on the map side.
+    Sums run on the wide task rows, one column per fixed bucket, so the map
+    side combines whole tasks before anything is shuffled; accumulable buckets
+    are summed from their short per-task arrays.  Same-named buckets then add,
+    which equals merging them per task first, since sums are linear.
     """
-    g = bucket_rows.groupBy(*keys, "bucket").agg(F.sum("ns").alias("total"), F.count("*").alias("tasks"))
+    keys = list(keys)
+    fixed = wide_included.groupBy(*keys, "phase").agg(
+        F.count("*").alias("tasks"), *[F.sum(c).alias(c) for _, c in FIXED_BUCKET_COLUMNS]
+    )
+    counts = fixed.groupBy(*keys).agg(F.sum("tasks").alias("tasks"))
+    fixed_rows = fixed.select(*keys, F.inline(fixed_pairs())).select(*keys, "bucket", F.col("ns").alias("total"))
+    acc_rows = (
+        wide_included.select(*keys, F.inline("accs"))
+        .groupBy(*keys, "bucket")
+        .agg(F.sum("ns").alias("total"))
+    )
+    g = fixed_rows.unionByName(acc_rows).groupBy(*keys, "bucket").agg(F.sum("total").alias("total"))
+    g = g.join(counts, keys)
     # Long division truncating toward zero keeps the means exact integers.
     ns = F.expr("total div tasks")
     return g.select(*keys, "bucket", ns.alias("ns"), "tasks", B.seconds(ns).alias("seconds"))
@@ -54,10 +67,10 @@ def run_breakdown(stage_rows: DataFrame, labels: DataFrame, fold: bool = True) -
     return g.select("run_id", "bucket", "ns", B.seconds(F.col("ns")).alias("seconds"))
 
 
-def executor_summary(wide_included: DataFrame, bucket_rows: DataFrame, seed: int = 42) -> DataFrame:
+def executor_summary(wide_included: DataFrame, seed: int = 42) -> DataFrame:
     """Per (stage, executor) representative task for each statistic, folded."""
     keys = ["run_id", "stage_id", "executor_id"]
-    parts = [fold_overheads(mean_task(bucket_rows, keys), keys).withColumn("statistic", F.lit("mean"))]
+    parts = [fold_overheads(mean_task(wide_included, keys), keys).withColumn("statistic", F.lit("mean"))]
     for stat in ("min", "max", "median", "random"):
         ch = chosen_task(wide_included, stat, keys, seed)
         parts.append(fold_overheads(ch, keys).withColumn("statistic", F.lit(stat)))

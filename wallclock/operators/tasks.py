@@ -208,22 +208,32 @@ def task_wide(tasks: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
+# The fixed buckets of the wide task table: (bucket name, ns column); the
+# phase bucket (named by the ``phase`` column) holds ``compute_ns``.
+FIXED_BUCKET_COLUMNS = (
+    (B.TASK_START_DELAY, "start_delay_ns"),
+    (B.EXECUTOR_DESERIALIZE, "deserialize_ns"),
+    (B.SCHEDULER_DELAY, "scheduler_delay_ns"),
+    (None, "compute_ns"),
+    (B.FETCH_WAIT, "fetch_wait_ns"),
+    (B.RESULT_SERIALIZATION, "result_ser_ns"),
+    (B.SHUFFLE_WRITE, "shuffle_write_ns"),
+    (B.GETTING_RESULT, "result_fetch_ns"),
+    (B.WAIT_STAGE_END, "wait_ns"),
+)
+
+
+def fixed_pairs():
+    """The fixed buckets of a wide row as an array of (bucket, ns), not merged."""
+    return F.array(*[
+        F.struct((F.col("phase") if name is None else F.lit(name)).alias("bucket"), F.col(col).alias("ns"))
+        for name, col in FIXED_BUCKET_COLUMNS
+    ])
+
+
 def bucket_pairs(include_uncarved: bool = True):
     """The task's buckets as a merged array of (bucket, ns), in a fixed order."""
-    def pair(name, col):
-        return F.struct(F.lit(name).alias("bucket"), F.col(col).alias("ns"))
-
-    fixed = F.array(
-        pair(B.TASK_START_DELAY, "start_delay_ns"),
-        pair(B.EXECUTOR_DESERIALIZE, "deserialize_ns"),
-        pair(B.SCHEDULER_DELAY, "scheduler_delay_ns"),
-        F.struct(F.col("phase").alias("bucket"), F.col("compute_ns").alias("ns")),
-        pair(B.FETCH_WAIT, "fetch_wait_ns"),
-        pair(B.RESULT_SERIALIZATION, "result_ser_ns"),
-        pair(B.SHUFFLE_WRITE, "shuffle_write_ns"),
-        pair(B.GETTING_RESULT, "result_fetch_ns"),
-        pair(B.WAIT_STAGE_END, "wait_ns"),
-    )
+    fixed = fixed_pairs()
     accs = F.col("accs")
     if not include_uncarved:
         accs = F.filter(accs, lambda a: a["carve_out"])

@@ -261,7 +261,7 @@ class Profile:
 
     @cached_property
     def mean_task(self) -> DataFrame:
-        return summaries.mean_task(self.included_buckets)
+        return summaries.mean_task(self.included_wide)
 
     def chosen_task(self, statistic: str) -> DataFrame:
         return summaries.chosen_task(self.included_wide, statistic, seed=self.seed)
@@ -297,7 +297,7 @@ class Profile:
 
     @cached_property
     def executor_summary(self) -> DataFrame:
-        return summaries.executor_summary(self.included_wide, self.included_buckets, self.seed)
+        return summaries.executor_summary(self.included_wide, self.seed)
 
 
     # Catalogue, parsing and quality ---------------------------------------
