@@ -210,6 +210,46 @@ SELECT run_id, line,
 FROM flagged
 """
 
+RUN_PROGRESS_SQL = """
+WITH member AS (
+  SELECT DISTINCT r.run_id, l.line
+  FROM event_lines l JOIN runs r
+    ON l.log_path = r.path OR starts_with(l.log_path, r.path || '/')
+),
+flagged AS (
+  SELECT run_id, line,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok_json
+  FROM member
+),
+ev AS (
+  SELECT run_id, line, ok_json, CASE WHEN ok_json THEN line ->> '$.Event' END AS ev FROM flagged
+),
+facts AS (
+  SELECT run_id, ok_json, ev,
+    CASE WHEN ev = 'SparkListenerStageCompleted'
+         THEN (line ->> '$."Stage Info"."Stage ID"') || ':' ||
+              coalesce(line ->> '$."Stage Info"."Stage Attempt ID"', '0') END AS stage_key,
+    CASE WHEN ev = 'SparkListenerTaskEnd' THEN CAST(line ->> '$."Task Info"."Task ID"' AS BIGINT) END AS task_id,
+    CASE WHEN ev = 'SparkListenerTaskEnd'
+         THEN coalesce(CAST(line ->> '$."Task Info".Failed' AS BOOLEAN), false)
+              OR coalesce(CAST(line ->> '$."Task Info".Killed' AS BOOLEAN), false) END AS bad,
+    CASE WHEN ok_json THEN greatest(CAST(line ->> '$.Timestamp' AS BIGINT),
+                                    CAST(line ->> '$."Stage Info"."Completion Time"' AS BIGINT),
+                                    CAST(line ->> '$."Task Info"."Finish Time"' AS BIGINT)) END AS ts
+  FROM ev
+)
+SELECT run_id,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(NOT ok_json) AS BIGINT) AS corrupt,
+       CAST(count(DISTINCT stage_key) AS BIGINT) AS stages_done,
+       CAST(count(DISTINCT CASE WHEN NOT bad THEN task_id END) AS BIGINT) AS tasks_ok,
+       CAST(count(DISTINCT CASE WHEN bad THEN task_id END) AS BIGINT) AS tasks_bad,
+       count_if(ev = 'SparkListenerApplicationEnd') > 0 AS ended,
+       max(ts) AS last_ms
+FROM facts
+GROUP BY run_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "scan_event_log": SCAN_EVENT_LOG_SQL,
     "scan_run_catalog": RUN_CATALOG_SQL,
@@ -225,4 +265,5 @@ ORACLE_SQL: dict[str, str] = {
     "executor_count": EXECUTOR_COUNT_SQL,
     "stage_task_counts": STAGE_TASK_COUNTS_SQL,
     "baseline_table": BASELINE_TABLE_SQL,
+    "stream_run_progress": RUN_PROGRESS_SQL,
 }
