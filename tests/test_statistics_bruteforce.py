@@ -83,3 +83,31 @@ def test_fold_and_runtime_breakdown(profile):
         runs[(r["run_id"], b)] += r["ns"]
     got = {(r["run_id"], r["bucket"]): r["ns"] for r in profile.runtime_breakdown.collect()}
     assert got == dict(runs)
+
+
+def test_representative_tasks(profile):
+    import hashlib
+
+    tasks = defaultdict(list)
+    for r in profile.included_wide.select("run_id", "stage_id", "task_id", "finish_offset_ms").collect():
+        tasks[(r["run_id"], r["stage_id"])].append((r["finish_offset_ms"], r["task_id"]))
+
+    def md5(run, task):
+        return hashlib.md5(f"{profile.seed}:{run}:{task}".encode()).hexdigest()
+
+    want = {"min": {}, "max": {}, "median": {}, "random": {}}
+    for k, ts in tasks.items():
+        s = sorted(ts)
+        want["min"][k] = s[0][1]
+        want["max"][k] = min(ts, key=lambda t: (-t[0], t[1]))[1]
+        want["median"][k] = s[len(s) // 2][1]
+        want["random"][k] = min((t for _, t in ts), key=lambda t: md5(k[0], t))
+    buckets = {}
+    for r in profile.included_buckets.select("run_id", "task_id", "bucket", "ns").collect():
+        buckets[(r["run_id"], r["task_id"], r["bucket"])] = r["ns"]
+    for stat, frame in (("min", profile.chosen_task("min")), ("max", profile.chosen_task("max")),
+                        ("median", profile.chosen_task("median")), ("random", profile.chosen_task("random"))):
+        rows = frame.collect()
+        got = {(r["run_id"], r["stage_id"]): r["task_id"] for r in rows}
+        assert got == want[stat], stat
+        assert all(buckets[(r["run_id"], r["task_id"], r["bucket"])] == r["ns"] for r in rows)

@@ -41,14 +41,18 @@ def mean_task(wide_included: DataFrame, keys=("run_id", "stage_id")) -> DataFram
 def chosen_task(wide_included: DataFrame, statistic: str, keys=("run_id", "stage_id"), seed: int = 42) -> DataFrame:
     """Bucket rows of the one task chosen per group for min, max, median or random."""
     keys = list(keys)
-    payload = [c for c in ("task_id", "executor_id", "pairs") if c not in keys]
-    base = list(dict.fromkeys([*keys, "run_id", "stage_id", "task_id", "executor_id", "finish_offset_ms"]))
-    src = wide_included.select(*base, bucket_pairs().alias("pairs"))
+    # The bucket columns ride along with the pick; the task's (bucket, ns)
+    # array is built only for the chosen tasks, not for every task.
+    bucket_cols = ["phase", "accs", *[c for _, c in FIXED_BUCKET_COLUMNS]]
+    ids = [c for c in ("task_id", "executor_id") if c not in keys]
+    payload = [*ids, *bucket_cols]
+    base = list(dict.fromkeys([*keys, "run_id", "stage_id", "task_id", "executor_id", "finish_offset_ms", *bucket_cols]))
+    src = wide_included.select(*base)
     if statistic == "median":
         picked = median_pick(src, keys, payload)
     else:
         picked = arg_pick(src, keys, statistic, payload, seed)
-    out = picked.select(*keys, *[c for c in payload if c != "pairs"], F.inline("pairs"))
+    out = picked.select(*keys, *ids, F.inline(bucket_pairs()))
     cols = list(dict.fromkeys(["run_id", "stage_id", *keys, "task_id", "executor_id", "bucket", "ns"]))
     return out.select(*cols)
 
