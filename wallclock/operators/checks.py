@@ -205,9 +205,8 @@ def metric_catalog(metrics: DataFrame) -> DataFrame:
 
 
 def log_quality_report(
-    event_lines: DataFrame,
+    line_stats: DataFrame,
     file_runs: DataFrame,
-    run_line_counts: DataFrame,
     corrupt: DataFrame,
     task_events: DataFrame,
     validate: DataFrame,
@@ -217,7 +216,6 @@ def log_quality_report(
     gaps: DataFrame,
 ) -> DataFrame:
     """One row of findings per registered run with lines."""
-    rows = event_lines.join(file_runs, "log_path").groupBy("run_id").agg(F.count("*").alias("rows"))
     cor = corrupt.filter(F.col("registered")).select("log_path", "line").join(file_runs, "log_path").groupBy("run_id").agg(
         F.count("*").alias("corrupt")
     )
@@ -228,7 +226,7 @@ def log_quality_report(
     st = stages.groupBy("run_id").agg(F.count_if(F.col("attempts") > 1).alias("retried_stages"))
     ph = phases.groupBy("run_id").agg(F.count_if(~F.col("matched")).alias("unmatched_stages"))
     gp = gaps.groupBy("run_id").agg(F.count_if(F.col("overlaps")).alias("overlaps"))
-    out = run_line_counts.join(rows, "run_id", "left")
+    out = line_stats.select("run_id", "rows", "lines")
     for t in (cor, te, v, st, ph, gp):
         out = out.join(t, "run_id", "left")
     out = out.join(bounds.select("run_id", "app_start_ms", "app_end_ms"), "run_id", "left")

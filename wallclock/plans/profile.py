@@ -55,7 +55,9 @@ class Profile:
         t = read_tables(spark, folder)
         return cls(**t, **kw)
 
-    PARSED_TABLES = ("file_runs", "task_events", "stage_events", "app_events")
+    # Tables keyed by run membership, and every table written by one parse.
+    MEMBER_TABLES = ("file_runs", "line_stats", "task_events", "stage_events", "app_events")
+    PARSED_TABLES = (*MEMBER_TABLES, "corrupt_lines")
 
     def with_parsed_tables(self, folder: str, reuse: bool = False) -> "Profile":
         """Write the parsed events once and return a profile that reads them.
@@ -65,12 +67,14 @@ class Profile:
         JSON again for each branch of a plan.  With ``reuse``, tables already
         complete in ``folder`` are read instead of written again.
         """
+        import hashlib
         import os
 
         from wallclock.plans.jobs import exists
 
         names = self.PARSED_TABLES
-        done = os.path.join(folder, "_COMPLETE")
+        # The marker names the table set, so a folder written with other tables is redone.
+        done = os.path.join(folder, "_COMPLETE_" + hashlib.sha1(",".join(names).encode()).hexdigest()[:8])
         if not (reuse and exists(self.spark, os.path.join(done, "_SUCCESS"))):
             for n in names:
                 getattr(self, n).write.mode("overwrite").parquet(os.path.join(folder, n))
@@ -130,7 +134,7 @@ class Profile:
             self.excluded_stages, self.accumulable_rules, self.driver_labels, self.bucket_order,
             self.baseline_timings, self.seed,
         )
-        for n in self.PARSED_TABLES:
+        for n in self.MEMBER_TABLES:
             if n in self.__dict__:
                 p.__dict__[n] = self.__dict__[n].join(run_ids, "run_id", "left_semi")
         return p
@@ -302,9 +306,14 @@ class Profile:
 
     # Catalogue, parsing and quality ---------------------------------------
 
+    @cached_property
+    def line_stats(self) -> DataFrame:
+        """Per registered run with lines: rows, files and distinct lines."""
+        return catalog.run_line_stats(self.event_lines, self.runs, owned=self.file_runs)
+
     @cached_property
     def scan_run_catalog(self) -> DataFrame:
-        return catalog.scan_run_catalog(self.event_lines, self.runs)
+        return catalog.scan_run_catalog(self.event_lines, self.runs, self.line_stats)
 
     @cached_property
     def orphan_logs(self) -> DataFrame:
@@ -384,9 +393,8 @@ class Profile:
 
     @cached_property
     def log_quality_report(self) -> DataFrame:
-        cat = self.scan_run_catalog.filter(F.col("has_log")).select("run_id", "lines")
         return checks.log_quality_report(
-            self.event_lines, self.file_runs, cat, self.corrupt_lines, self.task_events, self.validate_tasks,
+            self.line_stats, self.file_runs, self.corrupt_lines, self.task_events, self.validate_tasks,
             self.stage_table, self.assign_phase, self.app_bounds, self.driver_gaps,
         )
 

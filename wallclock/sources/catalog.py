@@ -46,14 +46,24 @@ def run_lines(
     return event_lines.join(fr, "log_path").select("run_id", "log_path", "line")
 
 
-def scan_run_catalog(event_lines: DataFrame, runs: DataFrame) -> DataFrame:
+def run_line_stats(event_lines: DataFrame, runs: DataFrame, owned: DataFrame | None = None) -> DataFrame:
+    """Per registered run with lines: ``rows`` (repeats counted), ``files`` and distinct ``lines``.
+
+    Lines are compared by fingerprint, so only 16 bytes per line are shuffled,
+    and repeats combine on the map side.
+    """
+    owned = owned if owned is not None else file_runs(event_lines, runs)
+    members = run_lines(event_lines, runs, owned=owned).select("run_id", *fingerprint(F.col("line")))
+    per_line = members.groupBy("run_id", "fp1", "fp2").agg(F.count("*").alias("n"))
+    counts = per_line.groupBy("run_id").agg(F.sum("n").alias("rows"), F.count("*").alias("lines"))
+    files = owned.groupBy("run_id").agg(F.count_distinct("log_path").alias("files"))
+    return counts.join(files, "run_id").select("run_id", "rows", "files", "lines")
+
+
+def scan_run_catalog(event_lines: DataFrame, runs: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """One row per catalogue run with its number of files and distinct lines."""
-    members = run_lines(event_lines, runs).select("run_id", "log_path", *fingerprint(F.col("line")))
-    files = members.groupBy("run_id").agg(F.count_distinct("log_path").alias("files"))
-    lines = members.select("run_id", "fp1", "fp2").distinct().groupBy("run_id").agg(
-        F.count("*").alias("lines")
-    )
-    out = runs.join(files, "run_id", "left").join(lines, "run_id", "left")
+    stats = stats if stats is not None else run_line_stats(event_lines, runs)
+    out = runs.join(stats, "run_id", "left")
     return out.select(
         "run_id",
         "algo",
