@@ -42,18 +42,19 @@ def fold_name(bucket: Column) -> Column:
 def merge_same_named(pairs: Column) -> Column:
     """Merge an array of (bucket, ns) structs so that each name occurs once.
 
-    Same-named buckets of one task add.  Runs inside the row with higher-order
-    functions, so no shuffle is needed to merge them.
+    Same-named buckets of one task add; names keep their first position.  One
+    pass over the array inside the row, so no shuffle is needed to merge them
+    and the array expression is evaluated once.
     """
-    names = F.array_distinct(F.transform(pairs, lambda p: p["bucket"]))
-    return F.transform(
-        names,
-        lambda name: F.struct(
-            name.alias("bucket"),
-            F.aggregate(
-                F.filter(pairs, lambda p: p["bucket"] == name),
-                F.lit(0).cast("long"),
-                lambda acc, p: acc + p["ns"],
-            ).alias("ns"),
-        ),
-    )
+    def step(acc, p):
+        seen = F.exists(acc, lambda a: a["bucket"].eqNullSafe(p["bucket"]))
+        added = F.transform(
+            acc,
+            lambda a: F.when(a["bucket"].eqNullSafe(p["bucket"]), F.struct(a["bucket"].alias("bucket"), (a["ns"] + p["ns"]).alias("ns")))
+            .otherwise(a),
+        )
+        return F.when(seen, added).otherwise(F.array_append(acc, p))
+
+    empty = F.array().cast("array<struct<bucket:string,ns:bigint>>")
+    typed = F.transform(pairs, lambda p: F.struct(p["bucket"].alias("bucket"), p["ns"].cast("long").alias("ns")))
+    return F.aggregate(typed, empty, step)

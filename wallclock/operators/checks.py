@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wallclock.functions import events as ev
 from wallclock.operators.select import rank_pick, upper_median
-from wallclock.operators.tasks import bucket_pairs
+from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs
 
 # Depth limit of the nested-object walk that lists timing metrics.
 METRIC_DEPTH = 4
@@ -21,7 +21,11 @@ def validate_tasks(task_events: DataFrame, stages: DataFrame, wide: DataFrame, p
         F.count_if(F.col("final_attempt").isNull() | (F.col("stage_attempt") != F.col("final_attempt"))).alias("orphans")
     )
     dur_ns = (F.col("complete_ms") - F.col("submit_ms")) * F.lit(1_000_000)
-    carved_sum = F.aggregate(bucket_pairs(include_uncarved=False), F.lit(0).cast("long"), lambda a, p: a + p["ns"])
+    # Every fixed bucket plus the carved-out accumulables; merging same-named
+    # buckets does not change a sum, so the columns are added directly.
+    carved_sum = sum((F.col(c) for _, c in FIXED_BUCKET_COLUMNS), F.lit(0).cast("long")) + F.aggregate(
+        F.filter(F.col("accs"), lambda a: a["carve_out"]), F.lit(0).cast("long"), lambda acc, a: acc + a["ns"]
+    )
     any_negative = F.exists(bucket_pairs(), lambda p: p["ns"] < 0)
     start_delay = F.col("launch_ms") - F.col("submit_ms")
     duration = F.col("finish_ms") - F.col("launch_ms")
