@@ -111,3 +111,20 @@ def test_representative_tasks(profile):
         got = {(r["run_id"], r["stage_id"]): r["task_id"] for r in rows}
         assert got == want[stat], stat
         assert all(buckets[(r["run_id"], r["task_id"], r["bucket"])] == r["ns"] for r in rows)
+
+
+def test_executor_mean_summary(profile):
+    per = defaultdict(lambda: defaultdict(int))
+    tasks = defaultdict(set)
+    for r in profile.included_buckets.select("run_id", "stage_id", "executor_id", "task_id", "bucket", "ns").collect():
+        k = (r["run_id"], r["stage_id"], r["executor_id"])
+        per[k][r["bucket"]] += r["ns"]
+        tasks[k].add(r["task_id"])
+    want = defaultdict(int)
+    for k, buckets in per.items():
+        for b, total in buckets.items():
+            name = "Task Overhead Time" if b in FOLDED else b
+            want[(*k, name)] += _tdiv(total, len(tasks[k]))
+    got = {(r["run_id"], r["stage_id"], r["executor_id"], r["bucket"]): r["ns"]
+           for r in profile.executor_summary.filter("statistic = 'mean'").collect()}
+    assert got == dict(want)
