@@ -84,6 +84,11 @@ def decode(line: Column) -> Column:
     return F.from_json(line, EVENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def decode_shape(line: Column) -> Column:
+    """Parse a line for its validity only: no field is kept but the corrupt marker."""
+    return F.from_json(line, f"struct<{CORRUPT_FIELD}: string>", {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
 def is_valid_json_object(line: Column, decoded: Column) -> Column:
     """True when ``line`` is a JSON object.
 

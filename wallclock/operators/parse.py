@@ -129,8 +129,9 @@ def corrupt_lines(event_lines: DataFrame, owned_files: DataFrame) -> DataFrame:
     ``owned_files`` is the ``(log_path, run_id)`` membership of registered runs;
     only the (few) corrupt lines are shuffled for the distinct.
     """
-    bad = decoded(event_lines.select("log_path", "line")).filter(~F.col("valid"))
-    bad = bad.select("log_path", "line").distinct()
+    line = F.col("line")
+    bad = event_lines.select("log_path", "line").filter(~ev.is_valid_json_object(line, ev.decode_shape(line)))
+    bad = bad.distinct()
     reg = owned_files.select("log_path").distinct().withColumn("registered", F.lit(True))
     return bad.join(reg, "log_path", "left").select(
         "log_path",
