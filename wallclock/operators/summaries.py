@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
 from wallclock.operators.select import arg_pick, median_pick
-from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs, fixed_pairs
+from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs
 
 CHOSEN_COLUMNS = ["run_id", "stage_id", "task_id", "executor_id", "bucket", "ns"]
 
@@ -15,27 +15,31 @@ CHOSEN_COLUMNS = ["run_id", "stage_id", "task_id", "executor_id", "bucket", "ns"
 def mean_task(wide_included: DataFrame, keys=("run_id", "stage_id")) -> DataFrame:
     """Mean of every bucket over the group's tasks (sum div task count).
 
-    Sums run on the wide task rows, one column per fixed bucket, so the map
-    side combines whole tasks before anything is shuffled; accumulable buckets
-    are summed from their short per-task arrays.  Same-named buckets then add,
-    which equals merging them per task first, since sums are linear.
+    Each task's buckets are exploded unmerged from one scan of the wide rows
+    and summed with map-side partial aggregation; same-named buckets add in
+    the sum, which equals merging them per task first.  The first fixed bucket
+    carries a mark of 1, so the group's task count comes out of the same
+    aggregate, whatever the bucket names.
     """
     keys = list(keys)
-    fixed = wide_included.groupBy(*keys, "phase").agg(
-        F.count("*").alias("tasks"), *[F.sum(c).alias(c) for _, c in FIXED_BUCKET_COLUMNS]
+    marked = F.array(*[
+        F.struct(
+            (F.col("phase") if name is None else F.lit(name)).alias("bucket"),
+            F.col(c).cast("long").alias("ns"),
+            F.lit(1 if i == 0 else 0).alias("one"),
+        )
+        for i, (name, c) in enumerate(FIXED_BUCKET_COLUMNS)
+    ])
+    accs = F.transform(
+        F.coalesce(F.col("accs"), F.array()),
+        lambda a: F.struct(a["bucket"].alias("bucket"), a["ns"].cast("long").alias("ns"), F.lit(0).alias("one")),
     )
-    counts = fixed.groupBy(*keys).agg(F.sum("tasks").alias("tasks"))
-    fixed_rows = fixed.select(*keys, F.inline(fixed_pairs())).select(*keys, "bucket", F.col("ns").alias("total"))
-    acc_rows = (
-        wide_included.select(*keys, F.inline("accs"))
-        .groupBy(*keys, "bucket")
-        .agg(F.sum("ns").alias("total"))
-    )
-    g = fixed_rows.unionByName(acc_rows).groupBy(*keys, "bucket").agg(F.sum("total").alias("total"))
-    g = g.join(counts, keys)
+    rows = wide_included.select(*keys, F.inline(F.concat(marked, accs)))
+    g = rows.groupBy(*keys, "bucket").agg(F.sum("ns").alias("total"), F.sum("one").alias("marks"))
+    g = g.withColumn("tasks", F.sum("marks").over(Window.partitionBy(*keys)))
     # Long division truncating toward zero keeps the means exact integers.
     ns = F.expr("total div tasks")
-    return g.select(*keys, "bucket", ns.alias("ns"), "tasks", B.seconds(ns).alias("seconds"))
+    return g.select(*keys, "bucket", ns.alias("ns"), F.col("tasks").cast("long").alias("tasks"), B.seconds(ns).alias("seconds"))
 
 
 def chosen_task(wide_included: DataFrame, statistic: str, keys=("run_id", "stage_id"), seed: int = 42) -> DataFrame:
