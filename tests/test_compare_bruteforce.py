@@ -90,3 +90,40 @@ def test_executor_breakdown(profile):
         stages[k].add(r["stage_id"])
     got = {(r["run_id"], r["executor_id"], r["bucket"]): (r["ns"], r["stages"]) for r in profile.executor_breakdown.collect()}
     assert got == {k: (v, len(stages[k])) for k, v in sums.items()}
+
+
+@pytest.fixture(scope="module")
+def sides(profile):
+    spark = {(r["algo"], r["nodes"], r["bucket"]): r["seconds"] for r in profile.compare_runs.collect()}
+    base = defaultdict(list)
+    for r in profile.baseline_table.filter("system = 'mpi'").collect():
+        base[(r["algo"], r["nodes"], r["bucket"])].append(r["seconds"])
+    return spark, base
+
+
+def test_compare_to_baseline(profile, sides):
+    spark, base = sides
+    want = {}
+    for k in set(spark) | set(base):
+        vals = [v for v in base.get(k, []) if v is not None]
+        presence = "both" if k in spark and k in base else ("spark_only" if k in spark else "baseline_only")
+        want[k] = (spark.get(k), sum(vals) if vals else None, presence)
+    got = {(r["algo"], r["nodes"], r["bucket"]): (r["spark_s"], r["baseline_s"], r["presence"])
+           for r in profile.compare_to_baseline("mpi").collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert g[2] == w[2]
+        for a, b in zip(g[:2], w[:2]):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
+
+
+def test_bucket_universe(profile, sides):
+    spark, base = sides
+    s = {(a, b) for a, _, b in spark}
+    m = {(a, b) for a, _, b in base}
+    want = {k: (k in s, k in m, "shared" if k in s and k in m else ("spark_only" if k in s else "baseline_only"))
+            for k in s | m}
+    got = {(r["algo"], r["bucket"]): (r["in_spark"], r["in_baseline"], r["status"])
+           for r in profile.bucket_universe("mpi").collect()}
+    assert got == want
