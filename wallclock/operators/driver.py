@@ -87,7 +87,7 @@ def driver_time(gaps: DataFrame) -> DataFrame:
 
 
 def run_time(bounds: DataFrame, durations: DataFrame, gaps: DataFrame, runs: DataFrame, excluded_stages: DataFrame) -> DataFrame:
-    """Run length, total and net of excluded stages, and the original formula."""
+    """Run length, total and net of excluded stages, and run_time_s, which adds the first and last driver gaps."""
     excl = excluded_stages.select("algo", "stage_id").distinct().join(runs.select("run_id", "algo"), "algo")
     ex_ms = (
         durations.join(excl.select("run_id", "stage_id"), ["run_id", "stage_id"], "left_semi")
