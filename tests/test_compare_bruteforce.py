@@ -127,3 +127,27 @@ def test_bucket_universe(profile, sides):
     got = {(r["algo"], r["bucket"]): (r["in_spark"], r["in_baseline"], r["status"])
            for r in profile.bucket_universe("mpi").collect()}
     assert got == want
+
+
+def test_run_summary(profile):
+    stages = defaultdict(int)
+    for r in profile.stage_table.select("run_id").collect():
+        stages[r["run_id"]] += 1
+    tasks = defaultdict(int)
+    for r in profile.task_table.select("run_id").collect():
+        tasks[r["run_id"]] += 1
+    bsum = defaultdict(float)
+    for r in profile.runtime_breakdown.collect():
+        bsum[r["run_id"]] += r["seconds"]
+    execs = {r["run_id"]: r["num_executors"] for r in profile.executor_count.collect()}
+    cat = {r["run_id"]: r for r in profile.scan_run_catalog.collect()}
+    got = {r["run_id"]: r for r in profile.run_summary.collect()}
+    assert got.keys() == cat.keys()
+    for run, r in got.items():
+        assert (r["algo"], r["nodes"], r["has_log"]) == (cat[run]["algo"], cat[run]["nodes"], cat[run]["has_log"])
+        assert r["stages"] == stages.get(run, 0) and r["tasks"] == tasks.get(run, 0)
+        assert r["num_executors"] == execs.get(run)
+        if run in bsum:
+            assert r["breakdown_s"] == pytest.approx(bsum[run], rel=1e-9, abs=1e-9)
+        else:
+            assert r["breakdown_s"] is None
