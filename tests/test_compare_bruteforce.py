@@ -151,3 +151,25 @@ def test_run_summary(profile):
             assert r["breakdown_s"] == pytest.approx(bsum[run], rel=1e-9, abs=1e-9)
         else:
             assert r["breakdown_s"] is None
+
+
+def test_baseline_comparison_report(profile):
+    per = defaultdict(list)
+    for r in profile.compare_to_baseline("mpi").collect():
+        per[(r["algo"], r["nodes"])].append(r)
+    got = {(r["algo"], r["nodes"]): r for r in profile.baseline_comparison_report("mpi").collect()}
+    assert got.keys() == per.keys()
+    for k, rows in per.items():
+        sp = [r["spark_s"] for r in rows if r["spark_s"] is not None]
+        bl = [r["baseline_s"] for r in rows if r["baseline_s"] is not None]
+        s_tot = sum(sp) if sp else None
+        b_tot = sum(bl) if bl else None
+        g = got[k]
+        for a, b in ((g["spark_total_s"], s_tot), (g["baseline_total_s"], b_tot)):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
+        if s_tot is None or not b_tot:
+            assert g["ratio"] is None
+        else:
+            assert g["ratio"] == pytest.approx(s_tot / b_tot, rel=1e-9)
+        counts = {p: sum(r["presence"] == p for r in rows) for p in ("both", "spark_only", "baseline_only")}
+        assert (g["shared"], g["spark_only"], g["baseline_only"]) == (counts["both"], counts["spark_only"], counts["baseline_only"])
