@@ -173,3 +173,30 @@ def test_baseline_comparison_report(profile):
             assert g["ratio"] == pytest.approx(s_tot / b_tot, rel=1e-9)
         counts = {p: sum(r["presence"] == p for r in rows) for p in ("both", "spark_only", "baseline_only")}
         assert (g["shared"], g["spark_only"], g["baseline_only"]) == (counts["both"], counts["spark_only"], counts["baseline_only"])
+
+
+def test_scaling_report(profile):
+    sections = {"start": 0, "middle": 1, "end": 3}
+    listed = {}
+    for r in sorted(profile.bucket_order.collect(), key=lambda r: (sections.get(r["section"], 9), r["position"])):
+        if r["section"] in sections and r["bucket"] is not None and r["bucket"] not in listed:
+            listed[r["bucket"]] = (sections[r["section"]], r["position"])
+    rank = lambda b: (*listed.get(b, (2, 0)), b.encode())
+    groups = defaultdict(dict)
+    runs = {}
+    for r in profile.compare_runs.collect():
+        groups[(r["algo"], r["nodes"])][r["bucket"]] = r["seconds"]
+        runs[(r["algo"], r["nodes"], r["bucket"])] = r["runs"]
+    want = {}
+    for (algo, nodes), buckets in groups.items():
+        start = 0.0
+        for i, b in enumerate(sorted(buckets, key=rank), 1):
+            want[(algo, nodes, b)] = (i, buckets[b], start, start + buckets[b], runs[(algo, nodes, b)])
+            start += buckets[b]
+    got = {(r["algo"], r["nodes"], r["bucket"]): (r["position"], r["seconds"], r["start_s"], r["end_s"], r["runs"])
+           for r in profile.scaling_report.collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g[0], g[4]) == (w[0], w[4])
+        assert g[1:4] == pytest.approx(w[1:4], rel=1e-9, abs=1e-9)
