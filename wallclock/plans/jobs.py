@@ -18,23 +18,16 @@ from pyspark.sql import functions as F
 
 from wallclock.operators import checks
 from wallclock.plans.profile import Profile
+from wallclock.sources.shared import shared_folder
 
 PROFILE_COLUMNS = ["run_id", "algo", "nodes", "statistic", "bucket", "ns", "seconds", "share"]
 INGEST_COLUMNS = ["run_id", "line", "event", "stage_id", "task_id", "corrupt"]
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables: ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-    return d
-
-
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for ``job`` over the tables at ``source``."""
     key = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return os.path.join(shared_root(spark), "wallclock", job, key)
+    return os.path.join(shared_folder(spark), "wallclock", job, key)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

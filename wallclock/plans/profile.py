@@ -17,6 +17,7 @@ from wallclock.functions import buckets as B
 from wallclock.functions import events as ev
 from wallclock.operators import checks, compare, driver, parse, phases, stats, summaries, tasks, timeline
 from wallclock.sources import catalog
+from wallclock.sources.shared import shared_folder
 from wallclock.sources.tables import read_tables
 
 
@@ -112,13 +113,12 @@ class Profile:
         """This profile over parsed tables kept in the shared folder.
 
         The parsed tables are keyed by a digest of the input files, so every
-        query over the same inputs decodes the logs once.  Without a shared
-        folder (``spark.checkpoint.dir``) or file-backed inputs the profile
-        stays a single lazy plan over the raw lines.
+        query over the same inputs decodes the logs once.  Without file-backed
+        inputs the profile stays a single lazy plan over the raw lines.
         """
         import os
 
-        root = root or self.spark.sparkContext.getCheckpointDir()
+        root = root or shared_folder(self.spark)
         key = self.input_digest() if root else None
         if not key:
             return self
