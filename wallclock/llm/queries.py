@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallclock.llm import bpe, order_minhash, pii, sharding
+from wallclock.llm import bpe, order_minhash, pii, sharding, substring_dedup
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -57,3 +57,9 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Order-sensitive fingerprints of every document, compared with an edited form and the next one."""
     return order_minhash.fingerprint_documents(table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 20 words that occurred earlier are cut."""
+    left = substring_dedup.remove_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
