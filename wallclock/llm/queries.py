@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallclock.llm import bpe, order_minhash, pii, sharding, substring_dedup
+from wallclock.llm import bpe, jaccard, order_minhash, pii, sharding, substring_dedup
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +63,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 20 words that occurred earlier are cut."""
     left = substring_dedup.remove_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard.near_duplicate_groups(table(spark, folder, "documents"))
