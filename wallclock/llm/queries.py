@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallclock.llm import bpe, jaccard, order_minhash, pii, sharding, substring_dedup
+from wallclock.llm import bpe, jaccard, line_dedup, order_minhash, pii, sharding, substring_dedup, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -68,3 +68,17 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without runs of lines that occurred earlier, and how many lines were deleted."""
+    return line_dedup.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), "n_removed")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, by a classifier that never saw a third of the labels."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    classifier = toxicity.train(docs, table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), classifier, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: All ASCII characters other than letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,13 +89,13 @@ def chunks(offsets: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int,
         at = end
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """The words of all texts, in chunks; lower folds A-Z to a-z first."""
+def words_of(texts: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> Iterator[Words]:
+    """The words of all texts, in chunks; lower folds A-Z to a-z first. apart: for each byte, whether it separates words."""
     whole, offsets = utf8(texts)
     for a, b in chunks(offsets):
         data, ends = whole[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         inner = np.zeros(len(data) + 1, bool)
-        inner[:-1] = ~_SPACE[data]
+        inner[:-1] = ~apart[data]
         begins = inner.copy()
         begins[1:] &= ~inner[:-1]
         begins[ends] |= inner[ends]
