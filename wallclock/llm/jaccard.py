@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wallclock.llm.components import connected_components
 from wallclock.llm.sieve import passes, sieve
 from wallclock.llm.storage import written
+from wallclock.llm.substring_dedup import document_keys
 from wallclock.llm.texts import mix, ngram_hashes, span_hashes, words_of
 
 SHINGLE = 5
@@ -65,8 +66,8 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(digest(s), len(s), s[: min(len(s) // 5 + 2, PREFIX)].view(np.int64), bitmap(s)) for s in shingle_sets(batch.column("text"))]
         node, size, prefix, bits = zip(*rows) if rows else ((),) * 4
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-            ["doc_id", "node", "size", "prefix", "bits"],
+            [batch.column("doc_id"), batch.column("version"), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+            ["doc_id", "version", "node", "size", "prefix", "bits"],
         )
 
 
@@ -181,11 +182,13 @@ def _split(members: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every row of docs.
 
+    A last column, version, is a hash that tells texts with equal ids apart.
+
     Words are lower-cased (A-Z). Texts without words, or null, have no shingles and are linked with
     nothing: their component is their own id. Rows with equal texts are one group, also if they share
     an id; null ids are never the smallest unless a group has no other.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_nodes, "doc_id long, node long, size long, prefix array<long>, bits binary")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(_nodes, "doc_id long, version long, node long, size long, prefix array<long>, bits binary")
     rows = written(rows, "shingle-sets")
     prefixes = rows.filter("size > 4").select(F.explode("prefix").alias("block"), "node")
     # The smallest and the largest node of a block tell whether it has several.
@@ -213,6 +216,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = nodes.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = nodes.join(ids, "component").select("node", "component_id")
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), "node").join(named, "node").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    return rows.select("doc_id", "version", F.col("size").alias("n_shingles"), "node").join(named, "node").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "version"
     )
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of docs, with all their columns, but of near-duplicates only the one with the smallest id.
+
+    Texts without words are kept; of rows with equal ids and texts, one is.
+    """
+    groups = written(near_duplicate_groups(docs), "near-duplicates")
+    last = F.lit(2**63 - 1)
+    groups = groups.select(F.coalesce("doc_id", last).alias("doc"), F.coalesce("component_id", last).alias("component"), "version", "n_shingles")
+    kept = groups.filter("n_shingles > 0 and doc = component").groupBy("doc").agg(F.min("version").alias("version"))
+    kept = kept.union(groups.filter("n_shingles = 0").select("doc", "version").distinct())
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *document_keys(docs))
+    rows = rows.join(kept, ["doc", "version"], "left_semi").dropDuplicates(["doc", "version"])
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns))

@@ -2,10 +2,11 @@
 
 import os
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallclock.llm import bpe, jaccard, line_dedup, order_minhash, pii, sharding, substring_dedup, toxicity
+from wallclock.llm import bpe, decontaminate, jaccard, line_dedup, order_minhash, pii, secret_scan, sharding, substring_dedup, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -32,12 +33,17 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def default_ranks(spark: SparkSession) -> Broadcast:
+    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
+    return bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
 def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes decoded from them, as digests.
 
-    vocabulary: a rank file; by default the multilingual one in the folder TOKENIZER_DIR.
+    vocabulary: a rank file; by default that of default_ranks.
     """
-    ranks = bpe.read_ranks(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    ranks = bpe.read_ranks(spark, vocabulary) if vocabulary else default_ranks(spark)
     return bpe.encode_documents(table(spark, folder, "documents"), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -75,10 +81,33 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), "n_removed")
 
 
+def held_out() -> Column:
+    """A third of all documents, whose labels no classifier is fitted to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, by a classifier that never saw a third of the labels."""
     docs = table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    classifier = toxicity.train(docs, table(spark, folder, "labels").filter(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), classifier, docs).alias("score"))
+    classifier = toxicity.train(docs, table(spark, folder, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), classifier, docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in which a benchmark item stands, with the item and the place."""
+    found = decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "start", "similarity")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys, hexadecimal keys and random-looking tokens in every document."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    base = ("assign", "access", "hex")
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(joined_spans(of(*base)).cast("binary"), 256).alias("base_sha256"),
+        joined_spans(F.col("spans")).alias("spans"),
+    )
