@@ -1,15 +1,16 @@
 """Groups documents whose sets of five-word shingles overlap, by signature trees.
 
-1. Documents with equal sets become one node. A node's prefix is its smallest shingles by
-   hash. Two sets with a Jaccard similarity of 0.8 share two shingles of their prefixes:
-   always, while prefixes follow the sets' sizes, and beyond that (over about a hundred
-   shingles, where a prefix has PREFIX of them) but for one pair in 10 ** 14.
-2. Nodes that share a prefix shingle form a block. Each is compared with the block's
-   smallest node, which joins most groups at a cost that grows with the number of nodes.
+1. Documents with equal sets become one node. A node's prefix is its first shingles in an
+   order that all documents share: by hash, but those of common phrases last. Two sets with
+   a Jaccard similarity of 0.8 share two shingles of their prefixes: always if a prefix has
+   a fifth of the set and two more, and but for one pair in 10 ** 11 where it is cut shorter.
+2. Nodes that share a prefix shingle form a block. Each is compared with the block's smallest
+   and largest node, which joins most groups at a cost that grows with the number of nodes.
 3. What is left are pairs across groups. Each block that still spans several groups gets a
    tree whose nodes hold OR-combined bitmaps of shingles, size ranges and the group. Two
    trees, or one with itself, are descended together; pairs of nodes within one group, or
-   whose largest possible overlap is too small, are dropped.
+   whose largest possible overlap is too small, are dropped. A first descent keeps only the
+   nearest candidate of each set, so that the second finds few groups still apart.
 4. Candidates are verified with their whole sets, and links make components.
 """
 
@@ -31,11 +32,13 @@ from wallclock.llm.texts import mix, ngram_hashes, span_hashes, words_of
 SHINGLE = 5
 #: Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
-PREFIX = 24
+#: Shingles in more than this share of the documents, and in LEAST_COMMON at least, come last in
+#: prefixes. Documents average hundreds of shingles, so there are a few million of these at most.
+COMMON, LEAST_COMMON = 1 / 5000, 50
 BITMAP_WORDS = 64
 #: Nodes under one node of a signature tree.
 FANOUT = 8
-#: Nodes that a block may have before it is split.
+#: Nodes that a block may have before it is cut into pieces, of which each pair is compared.
 CROWD = 2_000
 
 
@@ -61,9 +64,41 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the shingles that are common, or half as common, among the documents of a batch."""
     for batch in batches:
-        rows = [(digest(s), len(s), s[: min(len(s) // 5 + 2, PREFIX)].view(np.int64), bitmap(s)) for s in shingle_sets(batch.column("text"))]
+        sets = list(shingle_sets(batch.column("text")))
+        shingles, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+        often = n >= max(2, len(sets) * COMMON / 2)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """The sorted hashes of shingles that stand in many documents."""
+    counts = docs.select("text").mapInArrow(_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = counts.filter(F.col("n") > max(LEAST_COMMON, docs.count() * COMMON)).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def first_shingles(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The first shingles of a sorted set, as many as similar sets need to share two."""
+    most = len(shingles) // 5 + 2
+    at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
+    last = common[at] == shingles if len(common) else np.zeros(len(shingles), bool)
+    # Of the rarer shingles, similar sets differ in this share at most; each one in a prefix is another chance.
+    differ = len(shingles) / 4 / max(1, len(shingles) - last.sum())
+    if differ < 0.9:
+        most = min(most, 3 + int(np.ceil(30 / -np.log(differ))))
+    return np.concatenate([shingles[~last][:most], shingles[last]])[:most]
+
+
+def _nodes(common: Broadcast):
+    return lambda batches: _describe(batches, common.value)
+
+
+def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(digest(s), len(s), first_shingles(s, common).view(np.int64), bitmap(s)) for s in shingle_sets(batch.column("text"))]
         node, size, prefix, bits = zip(*rows) if rows else ((),) * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("version"), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
@@ -144,39 +179,44 @@ class SignatureTree:
                     waiting.append((level - 1, x[inside], y[inside]))
 
 
-def _tree_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
+def _tree_pairs(blocks: pd.DataFrame, nearest: bool) -> pd.DataFrame:
     """Candidate pairs across groups in each of the blocks that were dealt to this task."""
     found = [pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})]
     for _, block in blocks.groupby(["block", "part"]):
-        block = block.drop_duplicates("node").sort_values(["group", "size"])
+        block = block.sort_values(["group", "size"])
         bits = np.frombuffer(b"".join(block["bits"]), np.uint64).reshape(len(block), BITMAP_WORDS)
-        node = block["node"].to_numpy()
+        node, size = block["node"].to_numpy(), block["size"].to_numpy()
         groups = pd.factorize(block["group"])[0].astype(np.int64)
-        for a, b in SignatureTree(block["size"].to_numpy(), groups, bits).candidates():
+        best, partner = np.zeros(len(block)), np.full(len(block), -1)
+        for a, b in SignatureTree(size, groups, bits).candidates():
+            if not nearest:
+                found.append(pd.DataFrame({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])}))
+                continue
+            alike = np.bitwise_count(bits[a] & bits[b]).sum(1) / (size[a] + size[b])
+            for x, y in ((a, b), (b, a)):
+                order = np.argsort(alike, kind="stable")  # the last one assigned is the most alike
+                at, to, much = x[order], y[order], alike[order]
+                better = much > best[at]
+                best[at[better]], partner[at[better]] = much[better], to[better]
+        if nearest:
+            a = np.flatnonzero(partner >= 0)
+            b = partner[a]
             found.append(pd.DataFrame({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])}))
     return pd.concat(found).drop_duplicates()
 
 
-def _split(members: DataFrame) -> DataFrame:
-    """Members of blocks (block, node, group, others), with a part such that every two of them share one.
-
-    A crowded block is first split by a second shingle that its members share. One that is crowded
-    even so is cut into pieces, and each pair of pieces is a part.
-    """
-    def counted(x: DataFrame) -> DataFrame:
-        per = x.groupBy("block").agg(F.count("*").alias("n"), F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h")
-        return x.join(per.select("block", "n"), "block")
-
-    members = written(counted(members), "block-members")
-    finer = members.filter(F.col("n") > CROWD).select(F.explode("others").alias("other"), "block", "node", "group", "others")
-    finer = finer.filter("other <> block").withColumn("block", F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))).drop("other").distinct()
-    members = members.filter(F.col("n") <= CROWD).unionByName(counted(finer))
-    pieces = F.ceil(F.col("n") / CROWD).cast("int")
-    own = F.pmod(F.xxhash64("node"), pieces).cast("int")
-    other = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return members.select("block", "node", "group", own.alias("own"), other.alias("other"), pieces.alias("pieces")).select(
-        "block", "node", "group", (F.least("own", "other") * F.col("pieces") + F.greatest("own", "other")).alias("part")
-    )
+def across_groups(members: DataFrame, signatures: DataFrame, edges: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of nodes (a, b) of one block (block, node) which may link and aren't in one component of edges."""
+    groups = connected_components(edges).withColumnRenamed("component", "group")
+    members = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    spanning = members.groupBy("block").agg(F.count("*").alias("n"), F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h")
+    members = members.join(spanning.select("block", F.ceil(F.col("n") / CROWD).cast("int").alias("pieces")), "block")
+    own, other = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    members = members.select("block", "node", "group", "pieces", own.alias("own"), other.alias("other"))
+    part = F.least("own", "other") * F.col("pieces") + F.greatest("own", "other")
+    parts = members.select("block", "node", "group", part.alias("part")).join(signatures, "node")
+    dealt = parts.withColumn("task", F.xxhash64("block", "part") % 1024).groupBy("task")
+    return dealt.applyInPandas(lambda blocks: _tree_pairs(blocks, nearest), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -188,28 +228,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nothing: their component is their own id. Rows with equal texts are one group, also if they share
     an id; null ids are never the smallest unless a group has no other.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(_nodes, "doc_id long, version long, node long, size long, prefix array<long>, bits binary")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(_nodes(common), "doc_id long, version long, node long, size long, prefix array<long>, bits binary")
     rows = written(rows, "shingle-sets")
     prefixes = rows.filter("size > 4").select(F.explode("prefix").alias("block"), "node")
     # The smallest and the largest node of a block tell whether it has several.
     several = written(prefixes.groupBy("block").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most"), "blocks")
-    wanted = several.select("block", "least")
     member = rows.filter("size > 4").select("node", "size", F.explode("prefix").alias("block"))
-    member = written(member.join(wanted, "block").select("block", "node", "size", "least").distinct(), "members")
-    sizes = member.select(F.col("node").alias("least"), F.col("size").alias("least_size")).distinct()
-    near = 100 * F.least("size", "least_size") >= PERCENT * F.greatest("size", "least_size")
-    stars = member.select("node", "size", "least").distinct().filter("node <> least").join(sizes, "least").filter(near)
-    edges = written(links(docs, stars.select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()), "links")
-
-    groups = written(connected_components(edges).withColumnRenamed("component", "group"), "groups")
-    first = rows.filter("size > 4").groupBy("node").agg(F.first("prefix").alias("others"))
-    rest = member.select("block", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    spanning = rest.groupBy("block").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h").select("block")
-    rest = _split(rest.join(spanning, "block").join(first, "node"))
-    signatures = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
-    rest = rest.join(signatures, "node").withColumn("task", F.xxhash64("block", "part") % 1024)
-    pairs = rest.groupBy("task").applyInPandas(_tree_pairs, "a long, b long").distinct()
-    edges = edges.unionByName(links(docs, pairs))
+    member = written(member.join(several, "block").select("block", "node", "size", "least", "most").distinct(), "members")
+    sizes = member.select(F.col("node").alias("hub"), F.col("size").alias("hub_size")).distinct()
+    near = 100 * F.least("size", "hub_size") >= PERCENT * F.greatest("size", "hub_size")
+    stars = member.select("node", "size", F.explode(F.array("least", "most")).alias("hub")).distinct().filter("node <> hub")
+    edges = written(links(docs, stars.join(sizes, "hub").filter(near).select(F.col("hub").alias("a"), F.col("node").alias("b"))), "links")
+    signatures = written(rows.groupBy("node").agg(F.first("size").alias("size"), F.first("bits").alias("bits")), "signatures")
+    for nearest in (True, False):
+        pairs = across_groups(member.select("block", "node"), signatures, edges, nearest)
+        edges = written(edges.unionByName(links(docs, pairs)), "links")
 
     component = connected_components(edges)
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("smallest"))
