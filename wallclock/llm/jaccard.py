@@ -179,10 +179,27 @@ class SignatureTree:
                     waiting.append((level - 1, x[inside], y[inside]))
 
 
+def _small_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Candidate pairs in blocks that are no larger than one node of a tree, all at once."""
+    node, run = blocks["node"].to_numpy(), blocks["run"].to_numpy()
+    if not len(node):
+        return pd.DataFrame({"a": node, "b": node})
+    bits = np.frombuffer(b"".join(blocks["bits"]), np.uint64).reshape(len(node), BITMAP_WORDS)
+    leaves = SignatureTree(blocks["size"].to_numpy(), pd.factorize(blocks["group"])[0].astype(np.int64), bits)
+    found = [np.zeros((0, 2), np.int64)]
+    for step in range(1, FANOUT):
+        a = np.flatnonzero(run[:-step] == run[step:])
+        a = a[leaves.possible(0, a, a + step)]
+        found.append(np.sort(np.c_[node[a], node[a + step]], 1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
 def _tree_pairs(blocks: pd.DataFrame, nearest: bool) -> pd.DataFrame:
     """Candidate pairs across groups in each of the blocks that were dealt to this task."""
-    found = [pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})]
-    for _, block in blocks.groupby(["block", "part"]):
+    blocks = blocks.assign(run=blocks.groupby(["block", "part"]).ngroup())
+    small = blocks.groupby("run")["run"].transform("size") <= FANOUT
+    found = [_small_pairs(blocks[small].sort_values("run"))]
+    for _, block in blocks[~small].groupby("run"):
         block = block.sort_values(["group", "size"])
         bits = np.frombuffer(b"".join(block["bits"]), np.uint64).reshape(len(block), BITMAP_WORDS)
         node, size = block["node"].to_numpy(), block["size"].to_numpy()
