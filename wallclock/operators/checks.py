@@ -58,7 +58,8 @@ def strict(findings: DataFrame, counts=("orphans", "identity_breaks", "negative"
         cc = F.col(c) > 0
         cond = cc if cond is None else cond | cc
     msg = F.concat(F.lit("validation failed for run "), F.col("run_id"), F.lit(" stage "), F.col("stage_id").cast("string"))
-    return findings.withColumn("_check", F.assert_true(~cond, msg)).drop("_check")
+    # As a filter the assertion stays in the plan, whatever columns are read.
+    return findings.filter(F.when(cond, F.raise_error(msg).cast("boolean")).otherwise(True))
 
 
 def reconcile_run(stats_breakdown: DataFrame, run_time: DataFrame, tolerance_ns: int = 100_000) -> DataFrame:

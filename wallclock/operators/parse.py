@@ -65,11 +65,7 @@ def task_end_events(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col(f"{tm}.`JVM GC Time`"), F.lit(0)).alias("gc_ms"),
         F.coalesce(F.col(f"{tm}.`Shuffle Read Metrics`.`Fetch Wait Time`"), F.lit(0)).alias("fetch_wait_ms"),
         F.coalesce(F.col(f"{tm}.`Shuffle Write Metrics`.`Shuffle Write Time`"), F.lit(0)).alias("shuffle_write_ns"),
-        # Internal metrics are Spark's own; user accumulators are what rules name.
-        F.filter(
-            F.col(f"{ti}.`Accumulables`"),
-            lambda a: ~F.coalesce(a["Name"].startswith("internal.metrics."), F.lit(False)),
-        ).alias("accumulables"),
+        F.col(f"{ti}.`Accumulables`").alias("accumulables"),
     ]
     return routed(lines, (ev.TASK_END,), cols)
 

@@ -152,11 +152,11 @@ def stage_info(
     )
 
 
-def _acc_value_ns(accumulables, name):
-    """The last entry named ``name``: its Update (ms) in whole ns, else 0."""
+def accumulable_ns(accumulables, name):
+    """The last entry named ``name``: its Update (ms) in whole ns; 0 without one or if it is no number."""
     last = F.try_element_at(F.filter(accumulables, lambda a: a["Name"] == name), F.lit(-1))
     ms = last["Update"].try_cast("double")
-    return F.coalesce(F.round(ms * F.lit(1e6)).cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(F.round(ms * F.lit(1e6)).try_cast("long"), F.lit(0).cast("long"))
 
 
 def task_wide(tasks: DataFrame, info: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def task_wide(tasks: DataFrame, info: DataFrame) -> DataFrame:
         F.col("acc_rules"),
         lambda r: F.struct(
             r["bucket"].alias("bucket"),
-            _acc_value_ns(F.col("accumulables"), r["accum_name"]).alias("ns"),
+            accumulable_ns(F.col("accumulables"), r["accum_name"]).alias("ns"),
             r["carve_out"].alias("carve_out"),
         ),
     )

@@ -18,20 +18,19 @@ from wallclock.functions import buckets as B
 from wallclock.functions import events as ev
 from wallclock.operators import phases
 from wallclock.operators.parse import decoded
-from wallclock.operators.tasks import accumulable_rule_sets
+from wallclock.operators.tasks import accumulable_ns, accumulable_rule_sets
 from wallclock.streaming.common import read_line_stream, with_run
 
 COLUMNS = ["run_id", "stage_id", "bucket", "ns", "seconds"]
 MS = B.NS_PER_MS
 
 
-def _acc_ns(accs, name):
-    last = F.try_element_at(F.filter(accs, lambda a: a["Name"] == name), F.lit(-1))
-    return F.coalesce(F.round(last["Update"].try_cast("double") * F.lit(1e6)).cast("long"), F.lit(0).cast("long"))
-
-
 def stage_facts(lines: DataFrame, runs: DataFrame, accumulable_rules: DataFrame) -> DataFrame:
-    """(run, stage, attempt, field, value, name) facts from deduplicated lines."""
+    """(run, stage, attempt, stage name, kind, field, value) facts from deduplicated lines.
+
+    A fact of kind ``bucket`` is time in the bucket that ``field`` names, which users choose
+    freely; kind ``compute`` goes to the stage's phase, and kind ``internal`` holds counts and bounds.
+    """
     d = decoded(lines.filter(ev.mentions_any(F.col("line"), (ev.TASK_END, ev.STAGE_COMPLETED))))
     d = d.dropDuplicates(["run_id", "fp1", "fp2"])
     j = F.col("j")
@@ -48,23 +47,23 @@ def stage_facts(lines: DataFrame, runs: DataFrame, accumulable_rules: DataFrame)
     result_fetch = F.when(getting > 0, finish - getting).otherwise(F.lit(0))
     sched = (finish - launch) - (run + deser + ser + result_fetch)
     rules = F.coalesce(F.col("acc_rules"), F.array().cast("array<struct<bucket:string,accum_name:string,carve_out:boolean>>"))
-    accs = F.transform(rules, lambda r: F.struct(r["bucket"].alias("name"), _acc_ns(ti["Accumulables"], r["accum_name"]).alias("v")))
+    accs = F.transform(rules, lambda r: F.struct(F.lit("bucket").alias("kind"), r["bucket"].alias("name"), accumulable_ns(ti["Accumulables"], r["accum_name"]).alias("v")))
     carved = F.aggregate(
-        F.transform(rules, lambda r: F.when(r["carve_out"], _acc_ns(ti["Accumulables"], r["accum_name"])).otherwise(F.lit(0).cast("long"))),
+        F.transform(rules, lambda r: F.when(r["carve_out"], accumulable_ns(ti["Accumulables"], r["accum_name"])).otherwise(F.lit(0).cast("long"))),
         F.lit(0).cast("long"), lambda a, x: a + x,
     )
 
-    def f(name, v):
-        return F.struct(F.lit(name).alias("name"), v.cast("long").alias("v"))
+    def f(name, v, kind="bucket"):
+        return F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), v.cast("long").alias("v"))
 
     task_fields = F.concat(
         F.array(
-            f("#tasks", F.lit(1)),
-            f("#launch", launch),
-            f("#finish", finish),
+            f("tasks", F.lit(1), "internal"),
+            f("launch", launch, "internal"),
+            f("finish", finish, "internal"),
             f(B.EXECUTOR_DESERIALIZE, deser * MS),
             f(B.SCHEDULER_DELAY, sched * MS),
-            f("#compute", run * MS - fetch * MS - shuffle - carved),
+            f("compute", run * MS - fetch * MS - shuffle - carved, "compute"),
             f(B.FETCH_WAIT, fetch * MS),
             f(B.RESULT_SERIALIZATION, ser * MS),
             f(B.SHUFFLE_WRITE, shuffle),
@@ -72,7 +71,7 @@ def stage_facts(lines: DataFrame, runs: DataFrame, accumulable_rules: DataFrame)
         ),
         accs,
     )
-    stage_fields = F.array(f("#submit", si["Submission Time"]), f("#complete", si["Completion Time"]))
+    stage_fields = F.array(f("submit", si["Submission Time"], "internal"), f("complete", si["Completion Time"], "internal"))
     stage_id = F.when(is_task, j["Stage ID"]).otherwise(si["Stage ID"])
     attempt = F.coalesce(F.when(is_task, j["Stage Attempt ID"]).otherwise(si["Stage Attempt ID"]), F.lit(0)).cast("int")
     return d.select(
@@ -81,24 +80,25 @@ def stage_facts(lines: DataFrame, runs: DataFrame, accumulable_rules: DataFrame)
         attempt.alias("stage_attempt"),
         F.when(is_stage, si["Stage Name"]).alias("stage_name"),
         F.explode(F.when(is_task, task_fields).otherwise(stage_fields)).alias("x"),
-    ).select("run_id", "stage_id", "stage_attempt", "stage_name", F.col("x.name").alias("field"), F.col("x.v").alias("v"))
+    ).select("run_id", "stage_id", "stage_attempt", "stage_name", "x.kind", F.col("x.name").alias("field"), F.col("x.v").alias("v"))
 
 
 def stage_sums(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("run_id", "stage_id", "stage_attempt", "field").agg(
+    return facts.groupBy("run_id", "stage_id", "stage_attempt", "kind", "field").agg(
         F.sum("v").alias("total"), F.max("v").alias("top"), F.max("stage_name").alias("stage_name")
     )
 
 
 def breakdown_from_sums(sums: DataFrame, runs: DataFrame, phase_rules: DataFrame, excluded_stages: DataFrame) -> DataFrame:
     """Folded mean-task rows per stage from the per-attempt sums."""
+    internal = lambda name: (F.col("kind") == "internal") & (F.col("field") == name)
     meta = sums.groupBy("run_id", "stage_id", "stage_attempt").agg(
-        F.max(F.when(F.col("field") == "#submit", F.col("top"))).alias("submit"),
-        F.max(F.when(F.col("field") == "#complete", F.col("top"))).alias("complete"),
+        F.max(F.when(internal("submit"), F.col("top"))).alias("submit"),
+        F.max(F.when(internal("complete"), F.col("top"))).alias("complete"),
         F.max("stage_name").alias("stage_name"),
-        F.max(F.when(F.col("field") == "#tasks", F.col("total"))).alias("n"),
-        F.max(F.when(F.col("field") == "#launch", F.col("total"))).alias("sum_launch"),
-        F.max(F.when(F.col("field") == "#finish", F.col("total"))).alias("sum_finish"),
+        F.max(F.when(internal("tasks"), F.col("total"))).alias("n"),
+        F.max(F.when(internal("launch"), F.col("total"))).alias("sum_launch"),
+        F.max(F.when(internal("finish"), F.col("total"))).alias("sum_finish"),
     )
     done = meta.filter(F.col("complete").isNotNull())
     final = done.groupBy("run_id", "stage_id").agg(F.max("stage_attempt").alias("stage_attempt"))
@@ -106,9 +106,9 @@ def breakdown_from_sums(sums: DataFrame, runs: DataFrame, phase_rules: DataFrame
     ph = phases.assign_phase(st.select("run_id", "stage_id", "stage_name"), runs, phase_rules)
     excl = excluded_stages.select("algo", "stage_id").distinct().join(runs.select("run_id", "algo"), "algo").select("run_id", "stage_id")
     st = st.join(ph.select("run_id", "stage_id", "phase"), ["run_id", "stage_id"]).join(excl, ["run_id", "stage_id"], "left_anti")
-    rows = sums.filter(~F.col("field").startswith("#") | (F.col("field") == "#compute")).join(
+    rows = sums.filter(F.col("kind") != "internal").join(
         st.select("run_id", "stage_id", "stage_attempt", "phase", "n"), ["run_id", "stage_id", "stage_attempt"]
-    ).select("run_id", "stage_id", F.when(F.col("field") == "#compute", F.col("phase")).otherwise(F.col("field")).alias("bucket"), "total", "n")
+    ).select("run_id", "stage_id", F.when(F.col("kind") == "compute", F.col("phase")).otherwise(F.col("field")).alias("bucket"), "total", "n")
     derived = st.select(
         "run_id", "stage_id",
         F.explode(F.array(
