@@ -2,7 +2,7 @@
 
 import random
 
-from helpers import documents, words
+from corpora import documents, words
 from pyspark.sql import functions as F
 
 from wallclock.llm import decontaminate, jaccard, line_dedup, substring_dedup
