@@ -2,8 +2,8 @@
 
 Lines are decoded with ``from_json`` and a fixed schema that names only the
 fields the profiler reads, so the parser skips everything else (class paths,
-RDD infos, call stacks).  A line is valid when it is a JSON object; a fast path
-trusts ``from_json`` and only lines it rejects are parsed again strictly.
+RDD infos, call stacks).  A line is valid when it is one JSON object, which is
+checked apart from decoding because the decoder is lenient.
 """
 
 from __future__ import annotations
@@ -84,21 +84,17 @@ def decode(line: Column) -> Column:
     return F.from_json(line, EVENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
-def decode_shape(line: Column) -> Column:
-    """Parse a line for its validity only: no field is kept but the corrupt marker."""
-    return F.from_json(line, f"struct<{CORRUPT_FIELD}: string>", {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+def is_valid_json_object(line: Column) -> Column:
+    """True when ``line`` is one JSON object and nothing else.
 
-
-def is_valid_json_object(line: Column, decoded: Column) -> Column:
-    """True when ``line`` is a JSON object.
-
-    ``decoded`` is ``decode(line)``.  When it parsed cleanly the line is an
-    object; otherwise (bad JSON, a non-object, or a field of unexpected type)
-    the line is parsed again without a schema.
+    Spark's parser stops after the first value, so two events glued together or
+    text after an event would pass.  The line is therefore parsed as a member of
+    an object that has one more member after it: what follows the first value
+    either breaks that object or changes its members.  No field is kept.
     """
-    clean = decoded.isNotNull() & decoded[CORRUPT_FIELD].isNull()
-    strict = F.try_parse_json(line).isNotNull() & line.rlike(r"^[ \t\r\n]*\{")
-    return F.when(clean, F.lit(True)).otherwise(F.coalesce(strict, F.lit(False)))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outer = F.from_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":{}}')), "map<string, struct<none: string>>", options)
+    return F.coalesce((F.size(outer) == 2) & outer["line"].isNotNull() & outer["end"].isNotNull(), F.lit(False))
 
 
 def mentions_any(line: Column, events: tuple[str, ...]) -> Column:

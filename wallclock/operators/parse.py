@@ -24,7 +24,7 @@ def decoded(lines: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame
     if kinds:
         lines = lines.filter(ev.mentions_any(F.col("line"), kinds))
     out = lines.select("*", ev.decode(F.col("line")).alias("j"), *ev.fingerprint(F.col("line")))
-    return out.withColumn("valid", ev.is_valid_json_object(F.col("line"), F.col("j")))
+    return out.withColumn("valid", ev.is_valid_json_object(F.col("line")))
 
 
 def routed(lines: DataFrame, kinds: tuple[str, ...], columns: list) -> DataFrame:
@@ -126,7 +126,7 @@ def corrupt_lines(event_lines: DataFrame, owned_files: DataFrame) -> DataFrame:
     only the (few) corrupt lines are shuffled for the distinct.
     """
     line = F.col("line")
-    bad = event_lines.select("log_path", "line").filter(~ev.is_valid_json_object(line, ev.decode_shape(line)))
+    bad = event_lines.select("log_path", "line").filter(~ev.is_valid_json_object(line))
     bad = bad.distinct()
     reg = owned_files.select("log_path").distinct().withColumn("registered", F.lit(True))
     return bad.join(reg, "log_path", "left").select(

@@ -2,24 +2,28 @@
 
 Outputs go under a folder the caller names (by default below the session's
 ``spark.checkpoint.dir``, the shared folder of the cluster).  Full jobs
-overwrite their tables, so a rerun replaces rather than duplicates.  Jobs that
-update tables in place stage new rows first and then swap in whole
-partitions, so a stop mid-way followed by a rerun reaches the same table.
+overwrite their tables, so a rerun replaces rather than duplicates.  Saved
+profiles and the incrementally ingested events grow by numbered versions
+instead: a version's rows are written first and count only once its number is
+recorded, so a stop at any point loses and duplicates nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallclock.functions.events import fingerprint
 from wallclock.operators import checks
 from wallclock.plans.profile import Profile
+from wallclock.sources.catalog import file_runs
 from wallclock.sources.shared import shared_folder
 
+PROFILE_SCHEMA = "run_id string, algo string, nodes int, statistic string, bucket string, ns bigint, seconds double, share double"
+INGEST_SCHEMA = "run_id string, line string, event string, stage_id bigint, task_id bigint, corrupt boolean"
 PROFILE_COLUMNS = ["run_id", "algo", "nodes", "statistic", "bucket", "ns", "seconds", "share"]
 INGEST_COLUMNS = ["run_id", "line", "event", "stage_id", "task_id", "corrupt"]
 
@@ -44,16 +48,33 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, mode
     w.parquet(path)
 
 
-def _read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written table.
+
+    The schema is given, not inferred: folder names such as ``run_id=007`` would
+    come back as numbers, and a table without rows has no file to infer from.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
+def last_version(spark: SparkSession, out: str) -> int:
+    """The newest recorded version of the tables in ``out``; 0 when there is none."""
+    path = os.path.join(out, "versions")
+    if not exists(spark, path):
+        return 0
+    return _read(spark, path, "version bigint").agg(F.max("version")).first()[0] or 0
+
+
+def _record_version(spark: SparkSession, out: str, version: int) -> None:
+    """Make a version count.  One row in one file, so it is recorded wholly or not at all."""
+    _write(spark.range(version, version + 1, 1, 1).toDF("version"), os.path.join(out, "versions"), mode="append")
 
 
 def quarantine_corrupt_lines(p: Profile, out: str) -> DataFrame:
     """Write lines that are not valid JSON apart from the parsed events."""
     df = p.corrupt_lines
-    cols = df.columns
     _write(df, os.path.join(out, "corrupt_lines"))
-    return _read(p.spark, os.path.join(out, "corrupt_lines"), cols)
+    return _read(p.spark, os.path.join(out, "corrupt_lines"), df.schema)
 
 
 def ingest_event_logs(p: Profile, out: str) -> DataFrame:
@@ -70,20 +91,24 @@ def ingest_event_logs(p: Profile, out: str) -> DataFrame:
         "run_id", "log_path", "line"
     ).distinct()
     _write(bad, os.path.join(out, "quarantine"))
-    return _read(p.spark, os.path.join(out, "events"), INGEST_COLUMNS)
+    return _read(p.spark, os.path.join(out, "events"), INGEST_SCHEMA)
 
 
 def profile_runs(p: Profile, out: str, materialize: bool = True) -> DataFrame:
     """Profile every registered run and write the breakdown with its findings.
 
     The parsed task, stage and application events are written once and every
-    table below is computed from them, so the JSON is decoded once.
+    table below is computed from them.  The breakdown becomes a new version of
+    the saved profiles, which :func:`refresh_profiles_upsert` keeps up to date.
     """
     if materialize and not all(n in p.__dict__ for n in p.PARSED_TABLES):
         p = p.with_parsed_tables(os.path.join(out, "parsed"))
+    version = last_version(p.spark, out) + 1
     _write(p.corrupt_lines, os.path.join(out, "quarantine"))
-    _write(p.profile_rows, os.path.join(out, "breakdown"), ["algo"])
-    breakdown = _read(p.spark, os.path.join(out, "breakdown"), PROFILE_COLUMNS)
+    _write(run_digests(p).withColumn("since", F.lit(version).cast("long")), _part(out, "digests", version))
+    _write(p.profile_rows, _part(out, "breakdown", version), ["algo"])
+    _record_version(p.spark, out, version)
+    breakdown = saved_profiles(p.spark, out)
     _write(p.validate_tasks, os.path.join(out, "validate_tasks"))
     # Checked against the written breakdown rather than computing it again.
     _write(checks.reconcile_run(breakdown, p.run_time), os.path.join(out, "reconcile_run"))
@@ -94,103 +119,92 @@ def write_log_quality_report(p: Profile, out: str) -> DataFrame:
     _write(p.corrupt_lines, os.path.join(out, "quarantine"))
     df = p.log_quality_report
     _write(df, os.path.join(out, "findings"))
-    return _read(p.spark, os.path.join(out, "findings"), df.columns)
+    return _read(p.spark, os.path.join(out, "findings"), df.schema)
 
 
 def write_scaling_report(p: Profile, out: str) -> DataFrame:
     df = p.scaling_report
     _write(df, os.path.join(out, "scaling"), ["algo"])
-    return _read(p.spark, os.path.join(out, "scaling"), df.columns)
+    return _read(p.spark, os.path.join(out, "scaling"), df.schema)
 
 
 def write_baseline_comparison(p: Profile, out: str, system: str = "mpi") -> DataFrame:
     df = p.baseline_comparison_report(system)
     _write(df, os.path.join(out, "comparison"))
-    return _read(p.spark, os.path.join(out, "comparison"), df.columns)
+    return _read(p.spark, os.path.join(out, "comparison"), df.schema)
 
 
 def write_run_summary(p: Profile, out: str) -> DataFrame:
     df = p.run_summary
     _write(df, os.path.join(out, "run_summary"))
-    return _read(p.spark, os.path.join(out, "run_summary"), df.columns)
+    return _read(p.spark, os.path.join(out, "run_summary"), df.schema)
+
 
+# Saved profiles --------------------------------------------------------------
+#
+# breakdown/version=N holds the rows that version N computed, by algo, and
+# digests/version=N every run registered then, with the digest of its inputs and
+# the version since which its rows are unchanged.
+
+DIGEST_SCHEMA = "run_id string, digest bigint, since bigint"
+
+
+def _part(out: str, table: str, version: int) -> str:
+    return os.path.join(out, table, f"version={version}")
+
+
+def saved_profiles(spark: SparkSession, out: str) -> DataFrame:
+    """The current rows of the profiles saved in ``out``."""
+    runs = _read(spark, _part(out, "digests", last_version(spark, out)), DIGEST_SCHEMA)
+    rows = _read(spark, os.path.join(out, "breakdown"), PROFILE_SCHEMA + ", version bigint")
+    current = (rows["run_id"] == runs["run_id"]) & (rows["version"] == runs["since"])
+    return rows.join(runs, current, "left_semi").select(*PROFILE_COLUMNS)
 
-# Refresh of a saved profile table -------------------------------------------
 
 def run_digests(p: Profile) -> DataFrame:
-    """Per registered run, an order-free digest of its lines, catalogue row and rules.
+    """Per registered run, an order-free digest of all that its profile is computed from.
 
-    A run is affected when any part of its digest changes.
+    That is its distinct task, stage and application events, its catalogue row and its rules.
     """
-    lines = p.lines.select("run_id", F.xxhash64("line").alias("h")).distinct().groupBy("run_id").agg(
-        F.sum(F.col("h") % F.lit(1_000_000_007)).alias("lsum"), F.count("*").alias("lcount")
-    )
-    def rules_digest(df: DataFrame, name: str) -> DataFrame:
-        cols = [c for c in df.columns if c != "algo"]
-        h = F.xxhash64(F.lit(name), *[F.col(c).cast("string") for c in cols])
-        return df.select("algo", h.alias("h")).distinct().groupBy("algo").agg(F.sum(F.col("h") % F.lit(1_000_000_007)).alias(name))
-    rules = None
-    for name, df in (("pr", p.phase_rules), ("ex", p.excluded_stages), ("ac", p.accumulable_rules), ("dl", p.driver_labels)):
-        d = rules_digest(df, name)
-        rules = d if rules is None else rules.join(d, "algo", "full")
-    runs = p.runs.select("run_id", "algo", F.xxhash64("run_id", "algo", F.col("nodes").cast("string"), "path").alias("row"))
-    out = runs.join(lines, "run_id", "left").join(rules, "algo", "left")
-    digest = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("row", "lsum", "lcount", "pr", "ex", "ac", "dl")])
-    return out.select("run_id", "algo", digest.alias("digest"))
+    def summed(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.sum(F.col("h") % F.lit(1_000_000_007)).alias(name), F.count("*").alias(name + "_n"))
+
+    events = None
+    for df in (p.task_events, p.stage_events, p.app_events):
+        part = df.select("run_id", F.xxhash64("fp1", "fp2").alias("h"))
+        events = part if events is None else events.unionByName(part)
+    out = p.runs.select("run_id", "algo", F.xxhash64("run_id", "algo", "nodes", "path").alias("row"))
+    out = out.join(summed(events, "run_id", "events"), "run_id", "left")
+    for name, df in (("phases", p.phase_rules), ("excluded", p.excluded_stages), ("accumulators", p.accumulable_rules), ("labels", p.driver_labels)):
+        # A null leaves a hash as it is, so each column's nullness is hashed too.
+        cols = [c for k in df.columns if k != "algo" for c in (F.col(k), F.col(k).isNull())]
+        out = out.join(summed(df.distinct().select("algo", F.xxhash64(*cols).alias("h")), "algo", name), "algo", "left")
+    parts = [c for k in out.columns if k not in ("run_id", "algo") for c in (F.col(k), F.col(k).isNull())]
+    return out.select("run_id", F.xxhash64(*parts).alias("digest"))
 
 
 def refresh_profiles_upsert(p: Profile, out: str) -> DataFrame:
-    """Bring a profile table written by :func:`profile_runs` up to date.
+    """Bring the profiles that :func:`profile_runs` saved in ``out`` up to date.
 
-    Only runs whose lines, catalogue row or rules changed (or that are new)
-    are recomputed; their rows replace the old ones, rows of runs no longer
-    registered are dropped, and untouched runs keep their rows.  New rows are
-    staged in a fresh folder first and the changed algo partitions are then
-    overwritten from the stage, so a stop and rerun converge to one table.
+    Only runs that are new, or whose events, catalogue row or rules changed, are
+    computed; other runs keep their rows, and runs no longer registered have none.
     """
     spark = p.spark
-    table = os.path.join(out, "breakdown")
-    digests_path = os.path.join(out, "digests")
-    current = run_digests(p)
-    try:
-        old_digests = spark.read.parquet(digests_path)
-        old_rows = _read(spark, table, PROFILE_COLUMNS)
-    except Exception:
-        old_digests, old_rows = None, None
-    if old_digests is None:
-        rows = profile_runs(p, out, materialize=False)
-        _write(current, digests_path)
-        return rows
-    changed = current.join(old_digests.select("run_id", F.col("digest").alias("old")), "run_id", "left").filter(
-        F.col("old").isNull() | (F.col("old") != F.col("digest"))
-    )
-    gone = old_digests.join(current.select("run_id"), "run_id", "left_anti")
-    affected = changed.select("run_id").unionByName(gone.select("run_id"))
-    if affected.isEmpty():
-        return _read(spark, table, PROFILE_COLUMNS)
-    stage = os.path.join(out, "staging", uuid.uuid4().hex)
-    # New rows for the affected runs, plus the untouched rows of every algo
-    # partition that the affected runs live in (old and new algo).
-    new_rows = p.profile_rows.join(changed.select("run_id"), "run_id", "left_semi")
-    touched_algos = (
-        old_rows.join(affected, "run_id", "left_semi").select("algo")
-        .unionByName(new_rows.select("algo")).distinct()
-    )
-    touched_algos = touched_algos.select(F.col("algo").alias("t_algo"))
-    keep = old_rows.join(affected, "run_id", "left_anti")
-    keep = keep.join(touched_algos, keep["algo"].eqNullSafe(touched_algos["t_algo"]), "left_semi")
-    _write(new_rows.select(*PROFILE_COLUMNS), stage, ["algo"])
-    _write(keep, stage, ["algo"], mode="append")
-    staged = _read(spark, stage, PROFILE_COLUMNS)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _write(staged, table, ["algo"])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    _write(current, digests_path + ".next")
-    _write(spark.read.parquet(digests_path + ".next"), digests_path)
-    return _read(spark, table, PROFILE_COLUMNS)
+    last = last_version(spark, out)
+    if not last:
+        return profile_runs(p, out, materialize=False)
+    version = last + 1
+    old = _read(spark, _part(out, "digests", last), DIGEST_SCHEMA)
+    now = run_digests(p).join(old.withColumnRenamed("digest", "before"), "run_id", "left")
+    since = F.when(F.col("digest") == F.col("before"), F.col("since")).otherwise(F.lit(version).cast("long"))
+    _write(now.select("run_id", "digest", since.alias("since")), _part(out, "digests", version))
+    now = _read(spark, _part(out, "digests", version), DIGEST_SCHEMA)
+    changed = now.filter(F.col("since") == version).select("run_id")
+    if changed.isEmpty() and old.join(now, "run_id", "left_anti").isEmpty():
+        return saved_profiles(spark, out)
+    _write(p.restricted(changed).profile_rows, _part(out, "breakdown", version), ["algo"])
+    _record_version(spark, out, version)
+    return saved_profiles(spark, out)
 
 
 # Incremental ingest --------------------------------------------------------
@@ -198,62 +212,43 @@ def refresh_profiles_upsert(p: Profile, out: str) -> DataFrame:
 class IncrementalIngest:
     """Keep a parsed event table current as log files arrive in batches.
 
-    State lives in ``out``: ``files`` lists every processed file with the id
-    of the batch that took it, ``staging/<batch>`` holds a batch's merged rows,
-    and ``events`` is the table, partitioned by run_id.  A batch is: drop files
-    already processed, parse the rest, merge them with the existing rows of
-    the runs they touch (distinct on run and line), stage, overwrite those
-    run partitions from the stage, and record the files.  A rerun after a stop
-    redoes the batch from the start; every step is idempotent.
+    Each batch adds one version below ``out``: its files, and those of their lines
+    that their run doesn't have yet.  Rows written before are never touched, so the
+    work of a batch grows with the batch.  A batch that was stopped is fed again;
+    until then its files don't count as processed.  One batch runs at a time.
     """
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out
-        self.table = os.path.join(out, "events")
-        self.files = os.path.join(out, "files")
-
-    def _processed(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.files)
-        except Exception:
-            return None
-
-    def _existing(self) -> DataFrame | None:
-        try:
-            return _read(self.spark, self.table, INGEST_COLUMNS)
-        except Exception:
-            return None
-
-    def process(self, batch_lines: DataFrame, runs: DataFrame, batch_id: str) -> None:
-        spark = self.spark
-        done = self._processed()
-        new = batch_lines.select("log_path", "line")
-        if done is not None:
-            new = new.join(done.select("log_path"), "log_path", "left_anti")
-        p = Profile(new, runs)
-        fresh = p.parsed_lines.select(*INGEST_COLUMNS, F.xxhash64("line").alias("h"))
-        stage = os.path.join(self.out, "staging", batch_id)
-        if not exists(spark, os.path.join(stage, "_SUCCESS")):
-            self._stage(fresh, stage)
-        staged = _read(spark, stage, INGEST_COLUMNS)
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            _write(staged, self.table, ["run_id"])
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        _write(new.select("log_path").distinct().withColumn("batch", F.lit(batch_id)), self.files, mode="append")
-
-    def _stage(self, fresh: DataFrame, stage: str) -> None:
-        """Merge a batch's rows with the existing rows of the runs it touches."""
-        old = self._existing()
-        if old is not None:
-            touched = fresh.select("run_id").distinct()
-            old = old.join(touched, "run_id", "left_semi").select(*INGEST_COLUMNS, F.xxhash64("line").alias("h"))
-            fresh = fresh.unionByName(old)
-        merged = fresh.dropDuplicates(["run_id", "h", "line"]).drop("h")
-        _write(merged, stage, ["run_id"])
+
+    def _rows(self, table: str, schema: str) -> DataFrame:
+        """Rows of all recorded versions."""
+        last = last_version(self.spark, self.out)
+        if not last:
+            return self.spark.createDataFrame([], schema)
+        rows = _read(self.spark, os.path.join(self.out, table), schema + ", version bigint")
+        return rows.filter(F.col("version") <= last).drop("version")
+
+    def process(self, batch_lines: DataFrame, runs: DataFrame) -> None:
+        """Add the files of ``batch_lines`` that belong to registered runs and are new.
+
+        Files of other runs aren't recorded, so they can be fed again once their run is registered.
+        """
+        version = last_version(self.spark, self.out) + 1
+        owned = file_runs(batch_lines, runs).select("log_path").distinct()
+        files = _part(self.out, "files", version)
+        _write(owned.join(self._rows("files", "log_path string"), "log_path", "left_anti"), files)
+        new = _read(self.spark, files, "log_path string")
+        if new.isEmpty():
+            return
+        fresh = Profile(batch_lines.join(new, "log_path", "left_semi"), runs).parsed_lines
+        had = self._rows("events", INGEST_SCHEMA).select("run_id", *fingerprint(F.col("line")))
+        fresh = fresh.join(had, ["run_id", "fp1", "fp2"], "left_anti").select(*INGEST_COLUMNS)
+        _write(fresh, _part(self.out, "events", version), ["run_id"])
+        written = _read(self.spark, _part(self.out, "events", version), INGEST_SCHEMA)
+        _write(written.filter("corrupt").select("run_id", "line"), _part(self.out, "quarantine", version))
+        _record_version(self.spark, self.out, version)
 
     def table_df(self) -> DataFrame:
-        return _read(self.spark, self.table, INGEST_COLUMNS)
+        return self._rows("events", INGEST_SCHEMA)
