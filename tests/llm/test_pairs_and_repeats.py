@@ -73,6 +73,14 @@ def test_repeated_lines(spark):
     ]
 
 
+def test_repeated_runs_go_with_their_outer_lines(spark):
+    long, other = (" ".join(f"{c}{i}" for i in range(25)) for c in "ab")
+    runs = [f"{long}\nthree more words", f"\nthree words before\n{other}\n", "\n".join(f"{i} and five words more" for i in range(7))]
+    texts = [*runs, *(f"own start\n{run}\nown end" for run in runs)]
+    found = line_dedup.remove_repeated_lines(documents(spark, texts), "removed").orderBy("doc_id").collect()
+    assert [(r.text, r.removed) for r in found] == [(run, 0) for run in runs] + [("own start\nown end", n) for n in (2, 4, 7)]
+
+
 def test_benchmark_leaks(spark):
     item = " ".join(f"q{i}" for i in range(30))
     changed = item.replace("q15", "other")  # five of 26 shingles differ: too many

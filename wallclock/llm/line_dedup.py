@@ -1,9 +1,10 @@
 """Removes runs of lines that already occurred earlier in the corpus, by winnowing.
 
-A window is the shortest run of lines from a given line on that has at least WORDS words:
-one long line, or several short ones. Winnowing selects the line with the smallest hash in
-each window as its fingerprint. A repeated run of that many words holds a whole window, so
-its copies select the same fingerprint; nothing that long is missed.
+A window is the shortest run of lines that starts or ends at a given line and has at least
+WORDS words: one long line, or several short ones. Winnowing selects the line with the
+smallest hash in each window as its fingerprint. The windows inside a repeated run of that
+many words cover all its lines, and its copies select the same fingerprints; nothing that
+long is missed, nor its first or last lines.
 
 Fingerprints that occur once are dropped. For the others the positions are joined: each
 window that selected the fingerprint reaches to the lines before and after it, and is
@@ -41,11 +42,14 @@ def line_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def windows(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First line, number of lines and fingerprint of every window of one document."""
     total = np.r_[0, np.cumsum(words)]
-    start = np.flatnonzero(words)
-    end = np.searchsorted(total, total[start] + WORDS)
-    start, end = start[end < len(total)], end[end < len(total)]
-    if not len(start):
-        return start, start, hashes[:0]
+    if total[-1] < WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), hashes[:0]
+    from_line = np.arange(np.searchsorted(total, total[-1] - WORDS, "right"))
+    to_line = np.arange(np.searchsorted(total, WORDS), len(total))
+    start = np.r_[from_line, np.searchsorted(total, total[to_line] - WORDS, "right") - 1]
+    end = np.r_[np.searchsorted(total, total[from_line] + WORDS), to_line]
+    # One long line is both kinds of window at once.
+    start, end = np.divmod(np.unique(start * len(total) + end), len(total))
     # Lines without words are never a fingerprint.
     order = np.r_[np.where(words > 0, hashes, np.uint64(2**64 - 1)), np.uint64(2**64 - 1)]
     least = np.minimum.reduceat(order, np.c_[start, end].ravel())[::2]
@@ -62,7 +66,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = data[offsets[i] : offsets[i + 1]]
                 hashes, words = line_hashes(text)
                 start, lines, fingerprint = windows(hashes, words)
-                content = span_hashes(hashes, start, start + lines)
+                # An empty line's hash is 0, which would not count at the end of a run.
+                content = span_hashes(hashes + np.uint64(1), start, start + lines)
                 again = np.ones(len(start), bool)
                 again[np.unique(content, return_index=True)[1]] = False
                 rows.append((np.full(len(start), doc[i]), np.full(len(start), version[i]), start, lines, fingerprint.view(np.int64), content.view(np.int64), again))
