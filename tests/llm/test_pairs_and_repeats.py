@@ -18,7 +18,8 @@ def edited_copies():
         for _ in range(int(len(text) * rng.choice([0, 0.01, 0.02, 0.05]))):
             text[rng.randrange(len(text))] = rng.choice(vocabulary)
         texts.append(" ".join(text).upper() if i % 3 else "\n".join(text))
-    return texts
+    eight = " ".join(f"e{i}" for i in range(8))
+    return [*texts, eight, f"{eight} more", f"more {eight}"]
 
 
 def test_near_duplicate_groups(spark):

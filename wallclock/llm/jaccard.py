@@ -248,10 +248,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(_nodes(common), "doc_id long, version long, node long, size long, prefix array<long>, bits binary")
     rows = written(rows, "shingle-sets")
-    prefixes = rows.filter("size > 4").select(F.explode("prefix").alias("block"), "node")
+    # A set of four may link with one of five; smaller sets only with equal ones, which are one node.
+    linking = rows.filter("size > 3")
+    prefixes = linking.select(F.explode("prefix").alias("block"), "node")
     # The smallest and the largest node of a block tell whether it has several.
     several = written(prefixes.groupBy("block").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most"), "blocks")
-    member = rows.filter("size > 4").select("node", "size", F.explode("prefix").alias("block"))
+    member = linking.select("node", "size", F.explode("prefix").alias("block"))
     member = written(member.join(several, "block").select("block", "node", "size", "least", "most").distinct(), "members")
     sizes = member.select(F.col("node").alias("hub"), F.col("size").alias("hub_size")).distinct()
     near = 100 * F.least("size", "hub_size") >= PERCENT * F.greatest("size", "hub_size")
