@@ -90,3 +90,10 @@ def test_benchmark_leaks(spark):
     assert sorted((r.doc_id, r.item_id, r.start) for r in decontaminate.find_leaks(docs, items).collect()) == [(0, 7, 1), (1, 7, 0)]
     assert decontaminate.without_leaks(docs, items).count() == 4
     assert decontaminate.find_leaks(docs, items.filter("false")).count() == 0
+
+
+def test_benchmark_item_without_its_first_word_starts_a_text(spark):
+    item = [f"q{i}" for i in range(40)]
+    docs = documents(spark, [" ".join([*item[1:], "and", "then", "more"]), " ".join(item[1:])])
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.start) for r in decontaminate.find_leaks(docs, items).collect()) == [(0, 7, 0), (1, 7, 0)]

@@ -77,7 +77,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = found.groupBy("doc", "version", "size", (F.col("at") - F.col("offset")).alias("start")).count()
     # A similar window has lost a ninth of the shingles at most, and each word put in or left out,
     # which shifts what follows, costs four: this many must stand at the same distance.
-    windows = written(windows.filter("start >= 0 and count * (size + 36) >= 31 * size").drop("count"), "windows")
+    windows = windows.filter("count * (size + 36) >= 31 * size")
+    # An item whose first words are missing at the start of a document is compared with the first window.
+    windows = written(windows.select("doc", "version", "size", F.greatest("start", F.lit(0)).alias("start")).distinct(), "windows")
 
     hit = keyed.join(windows.select("doc", "version").distinct(), ["doc", "version"], "left_semi").distinct()
     inside = with_shingles(hit).join(windows, ["doc", "version"]).select(
