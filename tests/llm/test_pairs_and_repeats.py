@@ -63,6 +63,24 @@ def test_repeated_passages(spark):
     assert substring_dedup.remove_repeats(docs.filter("false")).count() == 0
 
 
+def test_a_passage_of_very_many_documents_fills_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWD", 20)
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 1000)
+    passage = " ".join(f"p{i}" for i in range(24))
+    texts = [f"a{i} b{i} {passage} c{i} d{i}" for i in range(400)]
+    sizes, search = [], substring_dedup.dealt
+
+    def seen(windows, shards):
+        out = search(windows, shards)
+        sizes.append(out.groupBy("shard", "deal").count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(substring_dedup, "dealt", seen)
+    rows = substring_dedup.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [texts[0], *(f"a{i} b{i} c{i} d{i}" for i in range(1, 400))]
+    assert sizes[0] < 40
+
+
 def test_repeated_lines(spark):
     long, short = " ".join(["word"] * 25), "a few words"
     texts = [f"first\n{long}\n{short}", f"{short}\nother\n{long}", None, "", f"{long}\n{long}"]

@@ -9,7 +9,9 @@ the texts, which are never shuffled until the last one:
 2. Segments with such anchors that occurred earlier as a whole are repeats.
 3. First occurrences of different segments with the same anchor may still share windows.
    They are dealt to shards by anchor. Each shard builds a compressed FM-index over its
-   segments and searches backward in it for every window.
+   segments and searches backward in it for every window. Windows of crowded anchors are
+   dealt by their own hash and document, so that one which stands in very many documents
+   fills no shard; what each shard leaves of them is searched once more by hash alone.
 4. Words under repeated windows are cut from the texts.
 
 Copies of whole documents end at step 2, where they are counted before the shuffle, so
@@ -17,6 +19,7 @@ the index holds each passage once for each context, however often it is copied.
 """
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -37,6 +40,7 @@ SHARD_WORDS = 400_000
 CROWD = 2_000
 
 SEGMENT = "doc long, version long, start int, windows int, anchor long, segment long, again boolean"
+_WINDOWS = "doc long, version long, start int, windows int"
 
 
 def document_keys(docs: DataFrame) -> list[Column]:
@@ -116,6 +120,23 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 
+def dealt(texts: DataFrame, shards: int) -> DataFrame:
+    """texts with the column shard: equal windows of one document meet, and of all documents unless crowded."""
+    # Equal windows fill a share of 1 / salts of their number in this search, and salts places in the next.
+    salts = min(shards, 1 + isqrt(shards * SHARD_WORDS // WINDOW))
+    salt = F.when(F.col("crowded"), F.pmod(F.xxhash64("doc"), F.lit(salts))).otherwise(0)
+    return texts.withColumn("shard", F.pmod(F.xxhash64("deal", salt), F.lit(shards)))
+
+
+def _search(shard: pd.DataFrame) -> pd.DataFrame:
+    """The repeated windows of a shard, without words, and its other crowded windows as they are."""
+    found = repeated_windows(shard)
+    crowded = shard.loc[shard["crowded"], ["doc", "version", "start", "windows", "words", "deal"]]
+    key = ["doc", "version", "start"]
+    left = crowded[~pd.MultiIndex.from_frame(crowded[key]).isin(pd.MultiIndex.from_frame(found[key]))]
+    return pd.concat([found.assign(words=None, deal=0), left])
+
+
 def repeated_windows(shard: pd.DataFrame) -> pd.DataFrame:
     """The windows of one shard's segments that also start earlier in another."""
     shard = shard.sort_values(["doc", "version", "start"], ignore_index=True)
@@ -153,9 +174,13 @@ def repeats(docs: DataFrame) -> DataFrame:
     texts = written(texts.mapInArrow(_single_windows, texts.schema), "shared-segments")
     # A window that was cut out for itself is needed once for each document.
     size = texts.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
-    number = F.pmod(F.xxhash64("deal"), F.lit(int(size // SHARD_WORDS) + 1))
-    partly = texts.withColumn("shard", number).groupBy("shard").applyInPandas(repeated_windows, "doc long, version long, start int, windows int")
-    return whole.select("doc", "version", "start", "windows").unionByName(partly)
+    shards = int(size // SHARD_WORDS) + 1
+    searched = dealt(texts, shards).groupBy("shard").applyInPandas(_search, f"{_WINDOWS}, words binary, deal long")
+    searched = written(searched, "searched-windows")
+    left = searched.filter("words is not null").withColumn("shard", F.pmod(F.xxhash64("deal"), F.lit(shards)))
+    found = searched.filter("words is null").select("doc", "version", "start", "windows")
+    again = left.groupBy("shard").applyInPandas(repeated_windows, _WINDOWS)
+    return whole.select("doc", "version", "start", "windows").unionByName(found).unionByName(again)
 
 
 _KEPT = "struct<kept:string,n_words:long,n_removed:long>"
