@@ -22,11 +22,28 @@ from wallclock.llm.texts import mix, span_hashes
 K = 12
 #: Components of a signature, and k-mers in the tuple of each.
 COMPONENTS, TUPLE = 64, 2
-#: Numbered k-mers, the smallest by hash, among which the components select.
-SKETCH = 128
+#: Numbered k-mers that are ranked at once for all components.
+CHUNK = 4096
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
-_SEEDS = mix(np.arange(1, COMPONENTS + 1, dtype=np.uint64))[:, None]
+_SEEDS = mix(np.arange(1, COMPONENTS + 1, dtype=np.uint64))
+#: Odd, so that each component ranks hashed k-mers by a permutation of their upper halves.
+_FACTORS = (_SEEDS >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
+
+
+def least(pairs: np.ndarray) -> np.ndarray:
+    """For each component, the places of the TUPLE hashes that it ranks first."""
+    short = (pairs >> np.uint64(32)).astype(np.uint32)
+    rows, places, lowest = np.arange(COMPONENTS), [], []
+    for a in range(0, len(short), CHUNK):
+        ranks = short[a : a + CHUNK] * _FACTORS
+        for _ in range(min(TUPLE, ranks.shape[1])):
+            at = ranks.argmin(1)
+            places.append(a + at)
+            lowest.append(ranks[rows, at])
+            ranks[rows, at] = 2**32 - 1
+    order = np.argsort(np.array(lowest), axis=0, kind="stable")[:TUPLE]
+    return np.take_along_axis(np.array(places), order, 0)
 
 
 def signature(text: str) -> np.ndarray:
@@ -44,19 +61,10 @@ def signature(text: str) -> np.ndarray:
     first = np.r_[True, kmers[1:] != kmers[:-1]]
     occurrence = order - np.maximum.accumulate(np.where(first, order, 0))
     pairs = mix(kmers + mix(occurrence.astype(np.uint64)))
-    if len(pairs) > SKETCH:
-        least = np.argpartition(pairs, SKETCH)[:SKETCH]
-        pairs, at = pairs[least], at[least]
-    by_place = np.argsort(at)
-    pairs = pairs[by_place]
-    ranks = mix(pairs ^ _SEEDS)
-    if len(pairs) > TUPLE:
-        chosen = np.sort(np.argpartition(ranks, TUPLE - 1, 1)[:, :TUPLE], 1)
-    else:
-        chosen = np.tile(np.arange(len(pairs)), (COMPONENTS, 1))
-    value = _SEEDS[:, 0].copy()
-    for column in chosen.T:
-        value = mix(value + pairs[column])
+    chosen = least(pairs)
+    value = _SEEDS.copy()
+    for row in np.take_along_axis(chosen, np.argsort(at[chosen], axis=0), 0):
+        value = mix(value + pairs[row])
     return (value >> np.uint64(48)).astype(np.uint16)
 
 
