@@ -22,6 +22,8 @@ from wallclock.llm.texts import mix, span_hashes
 K = 12
 #: Components of a signature, and k-mers in the tuple of each.
 COMPONENTS, TUPLE = 64, 2
+#: Bits of a k-mer's hash that give way to its place.
+PLACE_BITS = 24
 #: Numbered k-mers that are ranked at once for all components.
 CHUNK = 4096
 
@@ -53,10 +55,15 @@ def signature(text: str) -> np.ndarray:
         return np.zeros(0, np.uint16)
     starts = np.arange(max(1, len(codes) - K + 1))
     kmers = span_hashes(codes, starts, np.minimum(starts + K, len(codes)))
-    # Places take the same low bits in every text of up to 16 MB, so that the k-mers' own bits agree.
-    place = np.uint64((1 << max(24, len(codes).bit_length())) - 1)
-    packed = np.sort((kmers & ~place) | starts.astype(np.uint64))
-    kmers, at = packed & ~place, packed & place
+    # The low bits hold places where these fit, which sorts faster; k-mers keep the same bits in any text.
+    place = np.uint64((1 << PLACE_BITS) - 1)
+    kmers &= ~place
+    if len(kmers) <= 1 << PLACE_BITS:
+        packed = np.sort(kmers | starts.astype(np.uint64))
+        kmers, at = packed & ~place, packed & place
+    else:
+        at = np.argsort(kmers, kind="stable")
+        kmers = kmers[at]
     order = np.arange(len(kmers))
     first = np.r_[True, kmers[1:] != kmers[:-1]]
     occurrence = order - np.maximum.accumulate(np.where(first, order, 0))
