@@ -10,20 +10,26 @@ in two arrays.
 import base64
 import heapq
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2**31 - 1)
 #: Pieces of more bytes than this are merged one by one, with a heap.
 WIDEST = 128
-#: Encoded pieces that a Python worker remembers; it starts afresh beyond that.
-REMEMBERED = 400_000
+#: Memory for stretches that a task remembers with their ids, in bytes; it starts afresh beyond that.
+REMEMBERED = 64 << 20
+#: What Python needs for a remembered stretch besides its characters and ids.
+OVERHEAD = 180
+#: Pieces in one matrix.
+ROWS = 20_000
+#: Texts encoded at a time.
+TEXTS = 500
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,6 +88,9 @@ class Vocabulary:
         ]
         self.pairs = PairTable(*np.array(pairs or np.zeros((0, 3)), np.int32).T)
 
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
     def merge_rows(self, pieces: list[bytes]) -> list[bytes]:
         """The token ids of each piece, as encode_pieces has them, merged together in one padded matrix."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -141,8 +150,8 @@ class Vocabulary:
             else:
                 buckets.setdefault((len(piece) + 3) // 4, []).append(i)
         for bucket in buckets.values():
-            for at in range(0, len(bucket), 50_000):
-                part = bucket[at : at + 50_000]
+            for at in range(0, len(bucket), ROWS):
+                part = bucket[at : at + ROWS]
                 for i, ids in zip(part, self.merge_rows([pieces[i] for i in part])):
                     out[i] = ids
         return out
@@ -156,6 +165,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.split, self.known = vocabulary, regex.compile(SPLIT_PATTERN), {}
+        self.size = 0
 
     def stretches(self, text: str) -> list[str]:
         """Cuts that the pattern makes in any case, so that each part can be encoded alone."""
@@ -177,18 +187,17 @@ class Encoder:
         pieces = list({p for own in cut for p in own})
         ids = dict(zip(pieces, self.vocabulary.encode_pieces([p.encode() for p in pieces])))
         for stretch, own in zip(stretches, cut):
-            self.known[stretch] = ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own])
+            self.known[stretch] = found = ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own])
+            self.size += len(stretch) + len(found) + OVERHEAD
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        out = []
-        for at in range(0, len(texts), 500):
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            parts = [self.stretches(text) for text in texts[at : at + 500]]
-            self.learn(set().union(*parts).difference(self.known))
-            out += [b"".join(map(self.known.__getitem__, own)) for own in parts]
-        return out
+        if self.size > REMEMBERED:
+            self.known.clear()
+            self.size = 0
+        parts = [self.stretches(text) for text in texts]
+        self.learn(set().union(*parts).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
 
 def read_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -201,40 +210,21 @@ def read_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(ranks)
 
 
-#: The encoder of this Python worker, by the vocabulary it was built from.
-_encoders: dict[int, Encoder] = {}
-
-
-def encode(text: Column, ranks: Broadcast) -> Column:
-    """The token ids of a text column: binary, little-endian unsigned 32-bit integers.
+def encode_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+    """doc_id, ids and decoded, the bytes read back from the ids, for every document.
 
-    A null or empty text has no ids. Strings that name special tokens are ordinary text.
+    ids: the token ids as little-endian unsigned 32-bit integers. A null or empty text has
+    none. Strings that name special tokens are ordinary text. Other columns of docs are ignored.
     """
 
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        key = id(ranks.value)
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = Encoder(Vocabulary(ranks.value))
-        return pa.array(_encoders[key].encode_all([t or "" for t in texts.to_pylist()]), pa.binary())
-
-    return ids(text)
-
-
-def decode(ids: Column, ranks: Broadcast) -> Column:
-    """The bytes that a binary column of token ids stands for; null has none."""
-
-    @F.arrow_udf("binary")
-    def text(column: pa.Array) -> pa.Array:
-        tokens = {i: token for token, i in ranks.value.items()}
-        out = (b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in column.to_pylist())
-        return pa.array(list(out), pa.binary())
-
-    return text(ids)
-
-
-def encode_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
-    """doc_id, ids and decoded, the bytes read back from the ids, for every document."""
-    found = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return found.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(Vocabulary(ranks.value))  # goes with its task, and all that it remembers
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                ids = encoder.encode_all([text or "" for text in part.column("text").to_pylist()])
+                decoded = [encoder.vocabulary.decode(own) for own in ids]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary, decoded binary")

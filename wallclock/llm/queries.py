@@ -6,7 +6,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallclock.llm import bpe, decontaminate, jaccard, line_dedup, order_minhash, pii, secret_scan, sharding, substring_dedup, toxicity
+from wallclock.llm import bpe, collocations, decontaminate, jaccard, line_dedup, order_minhash, pii, secret_scan, sharding, simhash, substring_dedup, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -111,3 +111,14 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined_spans(of(*base)).cast("binary"), 256).alias("base_sha256"),
         joined_spans(F.col("spans")).alias("spans"),
     )
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of similar ones that it belongs to."""
+    found = simhash.similar_groups(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
