@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallclock.functions import events as ev
-from wallclock.operators.select import rank_pick, upper_median
+from wallclock.operators.ranks import tasks_by_rank
 from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs
 
 # Depth limit of the nested-object walk that lists timing metrics.
@@ -116,20 +116,17 @@ def failed_task_summary(task_events: DataFrame) -> DataFrame:
     )
 
 
-def straggler_stages(offsets: DataFrame, tasks: DataFrame) -> DataFrame:
-    t = offsets.join(tasks.select("run_id", "task_id", "executor_id"), ["run_id", "task_id"])
+def straggler_stages(wide: DataFrame) -> DataFrame:
+    """How far each stage's last task trails its median task, with the last task and its executor."""
     keys = ["run_id", "stage_id"]
-    top = t.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.max_by(F.struct("finish_offset_ms", "task_id", "executor_id"), F.struct(F.col("finish_offset_ms"), (-F.col("task_id")).alias("nt"))).alias("s"),
-    )
-    med = rank_pick(t, keys, "finish_offset_ms", "task_id", upper_median).select(*keys, F.col("finish_offset_ms").alias("median_offset_ms"))
-    out = top.join(med, keys)
-    skew = F.when(F.col("median_offset_ms") > 0, F.col("s.finish_offset_ms") / F.col("median_offset_ms"))
-    return out.select(
-        *keys, "n", "median_offset_ms", F.col("s.finish_offset_ms").alias("max_offset_ms"), skew.alias("skew"),
-        F.col("s.task_id").alias("straggler_task_id"), F.col("s.executor_id").alias("straggler_executor"),
-    )
+    picked = tasks_by_rank(wide, keys, "finish_offset_ms", ["executor_id"])
+    of = lambda statistic, column: F.max(F.when(F.col("statistic") == statistic, F.col(column)))
+    out = picked.groupBy(*keys).agg(
+        of("median", "finish_offset_ms").alias("median_offset_ms"), of("max", "finish_offset_ms").alias("max_offset_ms"),
+        of("max", "task_id").alias("straggler_task_id"), of("max", "executor_id").alias("straggler_executor"),
+    ).join(wide.groupBy(*keys).agg(F.count("*").alias("n")), keys)
+    skew = F.when(F.col("median_offset_ms") > 0, F.col("max_offset_ms") / F.col("median_offset_ms"))
+    return out.select(*keys, "n", "median_offset_ms", "max_offset_ms", skew.alias("skew"), "straggler_task_id", "straggler_executor")
 
 
 def executor_load(tasks: DataFrame, task_events: DataFrame) -> DataFrame:

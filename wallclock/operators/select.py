@@ -1,63 +1,40 @@
-"""Pick one representative task per group without sorting whole groups.
-
-``min``, ``max`` and ``random`` are arg-min/arg-max aggregates (``min_by``,
-``max_by``), which combine partially on the map side, so a hot stage costs no
-more than any other.  The median uses a histogram of finish offsets: offsets
-are whole milliseconds, so a group's histogram is bounded by its duration in
-ms, not by its task count.  Only tasks tied at the chosen offset are ranked by
-task id.
-"""
+"""Pick representative tasks per group: the first, median and last to finish, and a random one."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wallclock.operators.ranks import tasks_by_rank
+
 
 def random_key(seed: int) -> Column:
-    """Hex MD5 of '<seed>:<run_id>:<task_id>'; the smallest wins."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("run_id"), F.col("task_id").cast("string")))
+    """The first 60 bits of the MD5 of '<seed>:<run_id>:<task_id>'; the smallest wins."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("run_id"), F.col("task_id").cast("string")))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def arg_pick(df: DataFrame, keys: list[str], statistic: str, payload: list[str], seed: int = 42) -> DataFrame:
-    """One row per group holding ``payload`` of the chosen task (min, max or random)."""
-    p = F.struct(*payload)
-    if statistic == "min":
-        chosen = F.min_by(p, F.struct("finish_offset_ms", "task_id"))
-    elif statistic == "max":
-        chosen = F.max_by(p, F.struct(F.col("finish_offset_ms"), (-F.col("task_id")).alias("neg_task")))
-    elif statistic == "random":
-        chosen = F.min_by(p, F.struct(random_key(seed).alias("h"), F.col("task_id")))
-    else:
-        raise ValueError(f"not an arg-pick statistic: {statistic}")
-    return df.groupBy(*keys).agg(chosen.alias("c")).select(*keys, *[F.col("c")[x].alias(x) for x in payload])
+def random_task(rows: DataFrame, keys: list[str], payload: list[str], seed: int) -> DataFrame:
+    """One row per group, always the same for a seed."""
+    rows = rows.select("*", random_key(seed).alias("draw"))
+    least = rows.groupBy(*keys).agg(F.min("draw").alias("draw"))
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("task_id"))  # should two keys be equal
+    drawn = rows.join(least, [*keys, "draw"]).withColumn("first", first).filter("first = 1")
+    return drawn.select(*keys, F.lit("random").alias("statistic"), *payload)
 
 
-def rank_pick(df: DataFrame, keys: list[str], value: str, tiebreak: str, k_of_n) -> DataFrame:
-    """Rows at 1-based rank ``k_of_n(n)`` of each group sorted by (value, tiebreak).
+def representative_tasks(rows: DataFrame, keys: list[str], statistics: tuple[str, ...], payload: list[str], seed: int = 42) -> DataFrame:
+    """keys, statistic and payload of the task that each of ``statistics`` picks by ``finish_offset_ms``.
 
-    Returns the input rows that were chosen, plus ``n`` (the group size).
+    'min', 'median' and 'max' come from one count of the finish offsets, whichever are asked for.
     """
-    hist = df.groupBy(*keys, value).agg(F.count("*").alias("c"))
-    grp = Window.partitionBy(*keys)
-    run = grp.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.select(
-        *keys, value, "c", (F.sum("c").over(run) - F.col("c")).alias("before"), F.sum("c").over(grp).alias("n")
-    )
-    k = k_of_n(F.col("n"))
-    target = hist.filter((F.col("before") < k) & (k <= F.col("before") + F.col("c"))).select(
-        *keys, value, "n", (k - F.col("before")).alias("j")
-    )
-    tied = df.join(target, [*keys, value])
-    w = Window.partitionBy(*keys).orderBy(tiebreak)
-    return tied.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == F.col("j")).drop("_r", "j")
-
-
-def upper_median(n: Column) -> Column:
-    """Position floor(n / 2) + 1: the upper of the two middles for even n."""
-    return F.floor(n / 2) + 1
-
-
-def median_pick(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    chosen = rank_pick(df, keys, "finish_offset_ms", "task_id", upper_median)
-    return chosen.select(*keys, *payload)
+    out = None
+    ranked = [s for s in statistics if s != "random"]
+    if ranked:
+        others = [c for c in payload if c != "task_id"]
+        picked = tasks_by_rank(rows, keys, "finish_offset_ms", others).filter(F.col("statistic").isin(ranked))
+        out = picked.select(*keys, "statistic", *payload)
+    if "random" in statistics:
+        drawn = random_task(rows, keys, payload, seed)
+        out = drawn if out is None else out.unionByName(drawn)
+    return out

@@ -1,57 +1,27 @@
 """Per-stage statistics of each bucket taken independently over tasks.
 
-Exact quantiles come from a histogram of the values of each (stage, bucket):
-the histogram is built with partial aggregation, and one running sum over it
-gives each value's rank range.  Sorting the histogram spills like any sort,
-and a value repeated by many tasks is one row.  The approximate variants use
-``percentile_approx`` sketches, which merge on the map side and bound memory
-per group.
+Exact quantiles count values in bins and rank only those bins that hold one (see
+``ranks``), so a stage of any size spreads over many tasks.  The approximate
+variants use ``percentile_approx`` sketches, which merge on the map side and
+bound memory per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
+from wallclock.operators.ranks import binned, quantiles
 
 KEYS = ["run_id", "stage_id", "bucket"]
 
 
-def _histogram(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """(keys, value, c, before, n): rank range [before, before + c) of each value."""
-    h = rows.groupBy(*keys, value).agg(F.count("*").alias("c"))
-    grp = Window.partitionBy(*keys)
-    run = grp.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return h.select(*keys, value, "c", (F.sum("c").over(run) - F.col("c")).alias("before"), F.sum("c").over(grp).alias("n"))
-
-
-def _value_at(pos, value: str):
-    """Aggregate over histogram rows: the value at 0-based sorted position ``pos``."""
-    hit = (F.col("before") <= pos) & (pos < F.col("before") + F.col("c"))
-    return F.max(F.when(hit, F.col(value)))
-
-
-def _interpolated(h: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Linear-interpolation quantiles at 0-based position p (n - 1), in value units."""
-    aggs = []
-    for k, p in probs.items():
-        x = F.lit(p) * (F.col("n") - 1)
-        lo, hi = F.floor(x), F.ceil(x)
-        aggs += [_value_at(lo, value).alias(f"{k}_lo"), _value_at(hi, value).alias(f"{k}_hi"), F.max(x - lo).alias(f"{k}_f")]
-    g = h.groupBy(*keys).agg(F.max("n").alias("n"), *aggs)
-    cols = [F.col(f"{k}_lo") + (F.col(f"{k}_hi") - F.col(f"{k}_lo")) * F.col(f"{k}_f") for k in probs]
-    return g.select(*keys, "n", *[c.cast("double").alias(k) for c, k in zip(cols, probs)])
-
-
 def bucket_stats(rows: DataFrame) -> DataFrame:
     """Min, max, truncated mean and interpolated median of each stage bucket."""
-    basic = rows.groupBy(*KEYS).agg(
-        F.count("*").alias("n"), F.min("ns").alias("mn"), F.max("ns").alias("mx"), F.sum("ns").alias("total")
-    )
-    med = _interpolated(_histogram(rows, KEYS, "ns"), KEYS, "ns", {"median": 0.5})
-    out = basic.join(med.drop("n"), KEYS)
-    return out.select(
+    bins = binned(rows, KEYS, "ns")
+    basic = bins.groupBy(*KEYS).agg(F.min("lo").alias("mn"), F.max("hi").alias("mx"), F.sum("total").alias("total"))
+    return basic.join(quantiles(rows, KEYS, "ns", bins, {"median": 0.5}), KEYS).select(
         *KEYS,
         "n",
         B.seconds(F.col("mn")).alias("min_s"),
@@ -87,57 +57,45 @@ def bucket_stddev(rows: DataFrame) -> DataFrame:
     return g.select(*KEYS, "n", "mean_s", sd.alias("stddev_s"), (sd / F.sqrt(F.col("n"))).alias("stderr_s"))
 
 
-def _boxplot_ns(rows: DataFrame) -> DataFrame:
-    """Box-plot numbers in ns, computed on the value histogram."""
-    h = _histogram(rows, KEYS, "ns")
-    q = _interpolated(h, KEYS, "ns", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    iqr = F.col("q3") - F.col("q1")
-    q = q.select("*", (F.col("q1") - 1.5 * iqr).alias("lo_fence"), (F.col("q3") + 1.5 * iqr).alias("hi_fence"))
-    hq = h.join(q.select(*KEYS, "q1", "q3", "lo_fence", "hi_fence"), KEYS)
-    w = hq.groupBy(*KEYS).agg(
-        F.min(F.when(F.col("ns") >= F.col("lo_fence"), F.col("ns"))).alias("wlo"),
-        F.max(F.when(F.col("ns") <= F.col("hi_fence"), F.col("ns"))).alias("whi"),
-    )
-    out = q.join(w, KEYS).select(
-        *KEYS,
-        "n",
-        "q1",
-        "median",
-        "q3",
-        F.least(F.col("wlo").cast("double"), F.col("q1")).alias("wlo"),
-        F.greatest(F.col("whi").cast("double"), F.col("q3")).alias("whi"),
-    )
-    return out
+def _fences(rows: DataFrame) -> DataFrame:
+    """Quartiles in ns and the fences 1.5 interquartile ranges outside them."""
+    q = quantiles(rows, KEYS, "ns", binned(rows, KEYS, "ns"), {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return q.select("*", (F.col("q1") - reach).alias("lo_fence"), (F.col("q3") + reach).alias("hi_fence"))
 
 
 def bucket_boxplot(rows: DataFrame) -> DataFrame:
-    box = _boxplot_ns(rows)
-    h = rows.groupBy(*KEYS, "ns").agg(F.count("*").alias("c"))
-    outl = h.join(box.select(*KEYS, "wlo", "whi"), KEYS).groupBy(*KEYS).agg(
-        F.sum(F.when((F.col("ns") < F.col("wlo")) | (F.col("ns") > F.col("whi")), F.col("c")).otherwise(0)).alias("outliers")
+    """Quartiles, whiskers and number of outliers of each stage bucket.
+
+    Whiskers end at the outermost values within the fences, but never inside the box.
+    """
+    ns, box = F.col("ns"), _fences(rows)
+    inside = rows.select(*KEYS, "ns").join(box.select(*KEYS, "lo_fence", "hi_fence"), KEYS).groupBy(*KEYS).agg(
+        F.min(F.when(ns >= F.col("lo_fence"), ns)).alias("lo"),
+        F.max(F.when(ns <= F.col("hi_fence"), ns)).alias("hi"),
+        F.count_if((ns < F.col("lo_fence")) | (ns > F.col("hi_fence"))).alias("outliers"),
     )
-    s = lambda c: (F.col(c) / F.lit(1e9))
-    return box.join(outl, KEYS).select(
+    s = lambda c: c.cast("double") / F.lit(1e9)
+    return box.join(inside, KEYS).select(
         *KEYS,
         "n",
-        s("q1").alias("q1_s"),
-        s("median").alias("median_s"),
-        s("q3").alias("q3_s"),
-        s("wlo").alias("whisker_lo_s"),
-        s("whi").alias("whisker_hi_s"),
-        F.col("outliers").cast("long").alias("outliers"),
+        *[s(F.col(c)).alias(f"{c}_s") for c in ("q1", "median", "q3")],
+        s(F.least("lo", "q1")).alias("whisker_lo_s"),
+        s(F.greatest("hi", "q3")).alias("whisker_hi_s"),
+        "outliers",
     )
 
 
 def boxplot_outlier_tasks(rows: DataFrame) -> DataFrame:
-    box = _boxplot_ns(rows).select(*KEYS, "wlo", "whi")
-    t = rows.join(box, KEYS).filter((F.col("ns") < F.col("wlo")) | (F.col("ns") > F.col("whi")))
+    """The tasks that :func:`bucket_boxplot` counts as outliers."""
+    low, high = F.col("ns") < F.col("lo_fence"), F.col("ns") > F.col("hi_fence")
+    t = rows.join(_fences(rows).select(*KEYS, "lo_fence", "hi_fence"), KEYS).filter(low | high)
     return t.select(
         *KEYS,
         "task_id",
         "executor_id",
         B.seconds(F.col("ns")).alias("seconds"),
-        F.when(F.col("ns") < F.col("wlo"), F.lit("low")).otherwise(F.lit("high")).alias("side"),
+        F.when(low, F.lit("low")).otherwise(F.lit("high")).alias("side"),
     )
 
 

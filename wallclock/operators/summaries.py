@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
-from wallclock.operators.select import arg_pick, median_pick
+from wallclock.operators.ranks import tasks_by_rank
+from wallclock.operators.select import representative_tasks
 from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs
 
-CHOSEN_COLUMNS = ["run_id", "stage_id", "task_id", "executor_id", "bucket", "ns"]
+#: Statistics that choose one task; the mean is made of all.
+CHOICES = ("min", "max", "median", "random")
 
 
 def mean_task(wide_included: DataFrame, keys=("run_id", "stage_id")) -> DataFrame:
@@ -35,30 +37,33 @@ def mean_task(wide_included: DataFrame, keys=("run_id", "stage_id")) -> DataFram
         lambda a: F.struct(a["bucket"].alias("bucket"), a["ns"].cast("long").alias("ns"), F.lit(0).alias("one")),
     )
     rows = wide_included.select(*keys, F.inline(F.concat(marked, accs)))
-    g = rows.groupBy(*keys, "bucket").agg(F.sum("ns").alias("total"), F.sum("one").alias("marks"))
+    g = rows.groupBy(*keys, "bucket").agg(F.sum(F.col("ns").cast("decimal(20,0)")).alias("total"), F.sum("one").alias("marks"))
     g = g.withColumn("tasks", F.sum("marks").over(Window.partitionBy(*keys)))
     # Long division truncating toward zero keeps the means exact integers.
     ns = F.expr("total div tasks")
     return g.select(*keys, "bucket", ns.alias("ns"), F.col("tasks").cast("long").alias("tasks"), B.seconds(ns).alias("seconds"))
 
 
-def chosen_task(wide_included: DataFrame, statistic: str, keys=("run_id", "stage_id"), seed: int = 42) -> DataFrame:
-    """Bucket rows of the one task chosen per group for min, max, median or random."""
+def chosen_tasks(wide_included: DataFrame, statistics=CHOICES, keys=("run_id", "stage_id"), seed: int = 42) -> DataFrame:
+    """Bucket rows of the tasks that each statistic chooses per group."""
     keys = list(keys)
     # The bucket columns ride along with the pick; the task's (bucket, ns)
     # array is built only for the chosen tasks, not for every task.
     bucket_cols = ["phase", "accs", *[c for _, c in FIXED_BUCKET_COLUMNS]]
     ids = [c for c in ("task_id", "executor_id") if c not in keys]
-    payload = [*ids, *bucket_cols]
-    base = list(dict.fromkeys([*keys, "run_id", "stage_id", "task_id", "executor_id", "finish_offset_ms", *bucket_cols]))
-    src = wide_included.select(*base)
-    if statistic == "median":
-        picked = median_pick(src, keys, payload)
-    else:
-        picked = arg_pick(src, keys, statistic, payload, seed)
-    out = picked.select(*keys, *ids, F.inline(bucket_pairs()))
-    cols = list(dict.fromkeys(["run_id", "stage_id", *keys, "task_id", "executor_id", "bucket", "ns"]))
-    return out.select(*cols)
+    picked = representative_tasks(wide_included, keys, tuple(statistics), [*ids, *bucket_cols], seed)
+    out = picked.select("statistic", *keys, *ids, F.inline(bucket_pairs()))
+    return out.select("statistic", "run_id", "stage_id", "task_id", "executor_id", "bucket", "ns")
+
+
+def representative_tasks_by_key(bucket_rows: DataFrame) -> DataFrame:
+    """Per stage, the tasks with the least, median and most time in each bucket.
+
+    Every bucket is a ranking key in turn; all keys are ranked together.
+    """
+    rows = bucket_rows.withColumnRenamed("bucket", "ranking_key")
+    found = tasks_by_rank(rows, ["run_id", "stage_id", "ranking_key"], "ns", ["executor_id", "finish_offset_ms"])
+    return found.select("run_id", "stage_id", "ranking_key", "statistic", "task_id", "executor_id", "finish_offset_ms", F.col("ns").alias("key_ns"))
 
 
 def fold_overheads(rows: DataFrame, keys=("run_id", "stage_id")) -> DataFrame:
@@ -75,17 +80,21 @@ def run_breakdown(stage_rows: DataFrame, labels: DataFrame, fold: bool = True) -
     return g.select("run_id", "bucket", "ns", B.seconds(F.col("ns")).alias("seconds"))
 
 
+def run_breakdown_statistics(mean: DataFrame, chosen: DataFrame, labels: DataFrame) -> DataFrame:
+    """The folded run breakdown under every statistic at once."""
+    every = F.explode(F.array(*[F.lit(s) for s in B.STATISTICS])).alias("statistic")
+    rows = mean.select("run_id", F.lit("mean").alias("statistic"), "bucket", "ns")
+    rows = rows.unionByName(chosen.select("run_id", "statistic", "bucket", "ns")).unionByName(labels.select("run_id", every, "bucket", "ns"))
+    g = rows.groupBy("run_id", "statistic", B.fold_name(F.col("bucket")).alias("bucket")).agg(F.sum("ns").alias("ns"))
+    return g.select("run_id", "statistic", "bucket", "ns", B.seconds(F.col("ns")).alias("seconds"))
+
+
 def executor_summary(wide_included: DataFrame, seed: int = 42) -> DataFrame:
     """Per (stage, executor) representative task for each statistic, folded."""
     keys = ["run_id", "stage_id", "executor_id"]
-    parts = [fold_overheads(mean_task(wide_included, keys), keys).withColumn("statistic", F.lit("mean"))]
-    for stat in ("min", "max", "median", "random"):
-        ch = chosen_task(wide_included, stat, keys, seed)
-        parts.append(fold_overheads(ch, keys).withColumn("statistic", F.lit(stat)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("run_id", "stage_id", "executor_id", "statistic", "bucket", "ns")
+    mean = mean_task(wide_included, keys).select(*keys, F.lit("mean").alias("statistic"), "bucket", "ns")
+    rows = mean.unionByName(chosen_tasks(wide_included, CHOICES, keys, seed).drop("task_id"))
+    return fold_overheads(rows, (*keys, "statistic")).drop("seconds")
 
 
 def executor_breakdown(exec_summary: DataFrame) -> DataFrame:

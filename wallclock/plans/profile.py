@@ -268,7 +268,8 @@ class Profile:
         return summaries.mean_task(self.included_wide)
 
     def chosen_task(self, statistic: str) -> DataFrame:
-        return summaries.chosen_task(self.included_wide, statistic, seed=self.seed)
+        """Per stage, the bucket rows of the one task that 'min', 'max', 'median' or 'random' chooses."""
+        return summaries.chosen_tasks(self.included_wide, [statistic], seed=self.seed).drop("statistic")
 
     def stage_rows(self, statistic: str) -> DataFrame:
         """Per-stage representative bucket rows for a statistic."""
@@ -293,16 +294,16 @@ class Profile:
 
     @cached_property
     def runtime_breakdown_statistics(self) -> DataFrame:
-        out = None
-        for stat in B.STATISTICS:
-            part = self.breakdown(stat).select("run_id", F.lit(stat).alias("statistic"), "bucket", "ns", "seconds")
-            out = part if out is None else out.unionByName(part)
-        return out
+        chosen = summaries.chosen_tasks(self.included_wide, seed=self.seed)
+        return summaries.run_breakdown_statistics(self.mean_task, chosen, self.label_driver_time)
 
     @cached_property
     def executor_summary(self) -> DataFrame:
         return summaries.executor_summary(self.included_wide, self.seed)
 
+    @cached_property
+    def representative_tasks_by_key(self) -> DataFrame:
+        return summaries.representative_tasks_by_key(self.included_buckets)
 
     # Catalogue, parsing and quality ---------------------------------------
 
@@ -385,7 +386,7 @@ class Profile:
 
     @cached_property
     def straggler_stages(self) -> DataFrame:
-        return checks.straggler_stages(self.task_stage_offsets, self.task_table)
+        return checks.straggler_stages(self.task_wide)
 
     @cached_property
     def executor_load(self) -> DataFrame:
