@@ -22,6 +22,8 @@ STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_END = "SparkListenerTaskEnd"
 ROUTED_EVENTS = (APPLICATION_START, APPLICATION_END, EXECUTOR_ADDED, STAGE_COMPLETED, TASK_END)
 
+LOG_START = "SparkListenerLogStart"
+
 CORRUPT_FIELD = "_corrupt_line"
 
 _L = T.LongType()
