@@ -23,6 +23,9 @@ TASK_END = "SparkListenerTaskEnd"
 ROUTED_EVENTS = (APPLICATION_START, APPLICATION_END, EXECUTOR_ADDED, STAGE_COMPLETED, TASK_END)
 
 LOG_START = "SparkListenerLogStart"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
+JOB_START = "SparkListenerJobStart"
+JOB_END = "SparkListenerJobEnd"
 
 CORRUPT_FIELD = "_corrupt_line"
 
@@ -81,9 +84,20 @@ EVENT_SCHEMA = _struct(
 )
 
 
-def decode(line: Column) -> Column:
-    """Decode a line into the fixed event struct (fields null when absent)."""
-    return F.from_json(line, EVENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+# Fields that only some tables need, decoded apart from the events above.
+EXECUTOR_SCHEMA = "Event string, Timestamp long, `Executor ID` string, `Executor Info` struct<`Total Cores`: int>"
+JOB_SCHEMA = "Event string, `Job ID` long, `Submission Time` long, `Completion Time` long, `Stage IDs` array<long>"
+PARENTS_SCHEMA = "Event string, `Stage Info` struct<`Stage ID`: long, `Stage Attempt ID`: int, `Parent IDs`: array<long>>"
+TASK_SCHEMA = """Event string, `Stage ID` long, `Stage Attempt ID` int,
+    `Task Info` struct<`Task ID`: long, Host: string, Failed: boolean, Killed: boolean>,
+    `Task Metrics` struct<`Executor Run Time`: long,
+        `Shuffle Read Metrics`: struct<`Remote Bytes Read`: long, `Local Bytes Read`: long, `Total Records Read`: long, `Fetch Wait Time`: long>,
+        `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: long, `Shuffle Records Written`: long, `Shuffle Write Time`: long>>"""
+
+
+def decode(line: Column, schema: T.StructType | str = EVENT_SCHEMA) -> Column:
+    """Decode a line into an event struct, by default the fixed one (fields null when absent)."""
+    return F.from_json(line, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def is_valid_json_object(line: Column) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallclock.functions import events as ev
-from wallclock.operators.ranks import tasks_by_rank
-from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs
+from wallclock.operators.ranks import binned, quantiles, tasks_by_rank
+from wallclock.operators.tasks import FIXED_BUCKET_COLUMNS, bucket_pairs, kept_attempts
 
 # Depth limit of the nested-object walk that lists timing metrics.
 METRIC_DEPTH = 4
@@ -144,6 +144,37 @@ def executor_load(tasks: DataFrame, task_events: DataFrame) -> DataFrame:
     return out.select(*keys, z("tasks"), z("busy_ms"), z("gc_ms"), "first_launch_ms", "last_finish_ms", z("failed"))
 
 
+def host_health(attempts: DataFrame, stages: DataFrame) -> DataFrame:
+    """Per host, over all runs: failed attempts, and how its tasks' run time compares with their peers'.
+
+    A task's peers are the tasks of its stage, by their median run time. ``attempts`` names the host
+    of every task attempt.
+    """
+    keys = ["run_id", "stage_id"]
+    tasks = kept_attempts(attempts).join(stages.select(*keys, "stage_attempt"), [*keys, "stage_attempt"]).select(*keys, "host", "run_ms")
+    usual = quantiles(tasks, keys, "run_ms", binned(tasks, keys, "run_ms"), {"usual_ms": 0.5}).drop("n")
+    per_stage = tasks.groupBy(*keys, "host").agg(F.count("*").alias("tasks"), F.sum("run_ms").alias("run_ms"))
+    spent = per_stage.join(usual, keys).groupBy("host").agg(
+        F.sum("run_ms").alias("run_ms"), F.sum(F.col("tasks") * F.col("usual_ms")).alias("expected_ms")
+    )
+    seen = attempts.filter("host is not null").groupBy("host", "run_id").agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failed"))
+    seen = seen.groupBy("host").agg(F.count("*").alias("runs"), F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed"))
+    out = seen.join(spent, "host", "left").fillna(0, ["run_ms", "expected_ms"])
+    return out.withColumn("slowdown", F.when(F.col("expected_ms") != 0, F.col("run_ms") / F.col("expected_ms")))
+
+
+def shuffle_bytes_by_stage(attempts: DataFrame, stages: DataFrame) -> DataFrame:
+    """What each stage's tasks read and wrote in shuffles, and how fast."""
+    keys = ["run_id", "stage_id"]
+    tasks = kept_attempts(attempts).join(stages.select(*keys, "stage_attempt"), [*keys, "stage_attempt"])
+    sums = ["read_bytes", "read_records", "fetch_wait_ms", "write_bytes", "write_records", "write_ns"]
+    g = tasks.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    speed = lambda size, time, unit: F.when(F.col(time) != 0, F.col(size) * F.lit(unit) / F.col(time))
+    return g.select(
+        *keys, *sums, speed("read_bytes", "fetch_wait_ms", 1e3).alias("read_bytes_per_wait_s"), speed("write_bytes", "write_ns", 1e9).alias("write_bytes_per_s")
+    )
+
+
 def _children(entries):
     """Entries one level down: the members of each entry whose value is an object."""
     def members(x):

@@ -6,9 +6,14 @@ run catalogue and the externally measured baselines.
 
 from __future__ import annotations
 
+from bisect import insort
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wallclock.functions import buckets as B
+
 # Rank of each section of the configured bucket order; unlisted buckets sit
 # between the middle and the end sections.
 SECTION_RANK = {"start": 0, "middle": 1, "end": 3}
@@ -122,3 +127,65 @@ def scaling_report(cmp: DataFrame, bucket_order: DataFrame) -> DataFrame:
     keys = ["algo", "nodes"]
     o = stack(order_buckets(cmp, bucket_order, keys), keys)
     return o.select("algo", "nodes", "bucket", "position", "seconds", "start_s", "end_s", "runs")
+
+
+# Where a chart puts buckets that nobody ordered: these first, the wait for other tasks last.
+FIRST_ON_CHARTS = (B.DRIVER_COMPUTE, B.TASK_START_DELAY, B.EXECUTOR_DESERIALIZE, B.SCHEDULER_DELAY)
+
+
+def chart_bucket_selection(breakdown: DataFrame, bucket_order: DataFrame) -> DataFrame:
+    """Chart positions of each run's buckets, in two modes.
+
+    'default' needs no configuration and keeps all buckets; 'exact' keeps only those that
+    ``bucket_order`` lists, in its order.
+    """
+    rows = breakdown.select("run_id", "bucket", "seconds")
+    first = F.array_position(F.array(*map(F.lit, FIRST_ON_CHARTS)), F.col("bucket"))
+    last = len(FIRST_ON_CHARTS) + 2
+    place = F.when(first > 0, first).when(F.col("bucket") == B.WAIT_STAGE_END, last).otherwise(last - 1)
+    default = rows.select(F.lit("default").alias("mode"), "*", F.struct(place.cast("int").alias("sec"), F.lit(0).alias("position")).alias("k"))
+    exact = rows.join(bucket_positions(bucket_order), "bucket").select(F.lit("exact").alias("mode"), "run_id", "bucket", "seconds", "k")
+    order = Window.partitionBy("mode", "run_id").orderBy("k.sec", "k.position", "bucket")
+    both = default.unionByName(exact).withColumn("position", F.row_number().over(order).cast("int"))
+    return both.select("mode", "run_id", "bucket", "position", "seconds")
+
+
+def _earlier_medians(history: pd.DataFrame) -> pd.DataFrame:
+    """Each run's median over the runs that started before it, for one bucket of one configuration.
+
+    The values seen so far stay sorted; runs that start together don't count for each other.
+    """
+    seen, waiting, rows = [], [], []
+    for run in history.sort_values("app_start_ms").itertuples():
+        if waiting and waiting[0].app_start_ms < run.app_start_ms:
+            for other in waiting:
+                insort(seen, other.ns)
+            waiting = []
+        waiting.append(run)
+        n = len(seen)
+        if n:
+            rows.append((run.run_id, run.bucket, n, (seen[(n - 1) // 2] + seen[n // 2]) / 2))
+    return pd.DataFrame(rows, columns=["run_id", "bucket", "earlier_runs", "usual_ns"])
+
+
+def run_regressions(breakdown: DataFrame, runs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each bucket of a run against its median over earlier runs of the same workload and size.
+
+    A run without a bucket that it or an earlier run has counts as 0 for it.  One task follows one
+    bucket through the runs of one configuration, so runs aren't paired with each other.
+    """
+    config = ["algo", "nodes"]
+    whole = runs.select("run_id", *config).dropna().join(bounds.filter("wall_ms is not null").select("run_id", "app_start_ms"), "run_id")
+    whole = whole.join(breakdown.select("run_id").distinct(), "run_id", "left_semi")
+    own = breakdown.select("run_id", "bucket", "ns")
+    first = own.join(whole, "run_id").groupBy(*config, "bucket").agg(F.min("app_start_ms").alias("since_ms"))
+    every = whole.join(first, config).join(own, ["run_id", "bucket"], "left").withColumn("ns", F.coalesce("ns", F.lit(0)))
+    usual = every.select(*config, "run_id", "bucket", "app_start_ms", "ns").groupBy(*config, "bucket").applyInPandas(
+        _earlier_medians, "run_id string, bucket string, earlier_runs long, usual_ns double"
+    )
+    # Before its first run with the bucket, a configuration has nothing to tell about it.
+    out = every.filter("app_start_ms >= since_ms").join(usual, ["run_id", "bucket"])
+    seconds, usual_s = B.seconds(F.col("ns")), F.col("usual_ns") / F.lit(1e9)
+    return out.select(
+        "run_id", "bucket", *config, "earlier_runs", seconds.alias("seconds"), usual_s.alias("usual_s"), (seconds - usual_s).alias("change_s")
+    )

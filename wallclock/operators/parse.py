@@ -16,25 +16,25 @@ from wallclock.functions import events as ev
 from wallclock.functions.paths import run_id_from_path
 
 
-def decoded(lines: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
+def decoded(lines: DataFrame, kinds: tuple[str, ...] | None = None, schema=ev.EVENT_SCHEMA) -> DataFrame:
     """Decode lines, optionally only those that may be one of ``kinds``.
 
     Adds ``j`` (the decoded struct), ``valid`` and the fingerprint ``fp1, fp2``.
     """
     if kinds:
         lines = lines.filter(ev.mentions_any(F.col("line"), kinds))
-    out = lines.select("*", ev.decode(F.col("line")).alias("j"), *ev.fingerprint(F.col("line")))
+    out = lines.select("*", ev.decode(F.col("line"), schema).alias("j"), *ev.fingerprint(F.col("line")))
     return out.withColumn("valid", ev.is_valid_json_object(F.col("line")))
 
 
-def routed(lines: DataFrame, kinds: tuple[str, ...], columns: list) -> DataFrame:
+def routed(lines: DataFrame, kinds: tuple[str, ...], columns: list, schema=ev.EVENT_SCHEMA) -> DataFrame:
     """Valid, distinct lines whose Event is exactly one of ``kinds``, as ``columns``.
 
     The exact event test is applied after the deduplicating aggregate: a
     filter there cannot be pushed below it, so decoding stays after any
     exchange that spreads the lines over the cluster.
     """
-    d = decoded(lines, kinds)
+    d = decoded(lines, kinds, schema)
     keep = (F.col("valid") & F.col("j.Event").isin(*kinds)).alias("_keep")
     d = d.select("run_id", "fp1", "fp2", keep, *columns).dropDuplicates(["run_id", "fp1", "fp2"])
     return d.filter(F.col("_keep")).drop("_keep")
@@ -95,6 +95,52 @@ def app_events(lines: DataFrame) -> DataFrame:
     return routed(lines, kinds, cols)
 
 
+def executor_events(lines: DataFrame) -> DataFrame:
+    """Distinct events of executors that were added, with their cores, or removed."""
+    cols = [
+        F.col("j.Event").alias("event"), F.col("j.Timestamp").alias("ts_ms"), F.col("j.`Executor ID`").alias("executor_id"),
+        F.col("j.`Executor Info`.`Total Cores`").alias("cores"),
+    ]
+    return routed(lines, (ev.EXECUTOR_ADDED, ev.EXECUTOR_REMOVED), cols, ev.EXECUTOR_SCHEMA)
+
+
+def job_events(lines: DataFrame) -> DataFrame:
+    """Distinct events of jobs that started, with the stages they list, or ended."""
+    cols = [
+        F.col("j.Event").alias("event"), F.col("j.`Job ID`").alias("job_id"), F.col("j.`Stage IDs`").alias("stage_ids"),
+        F.coalesce("j.`Completion Time`", "j.`Submission Time`").alias("ts_ms"),
+    ]
+    return routed(lines, (ev.JOB_START, ev.JOB_END), cols, ev.JOB_SCHEMA)
+
+
+def stage_parents(lines: DataFrame) -> DataFrame:
+    """The parent stages of each completed stage attempt."""
+    si = "j.`Stage Info`"
+    cols = [
+        F.col(f"{si}.`Stage ID`").alias("stage_id"), _attempt(F.col(f"{si}.`Stage Attempt ID`")).alias("stage_attempt"),
+        F.col(f"{si}.`Parent IDs`").alias("parent_ids"),
+    ]
+    return routed(lines, (ev.STAGE_COMPLETED,), cols, ev.PARENTS_SCHEMA)
+
+
+def task_hosts_and_shuffles(lines: DataFrame) -> DataFrame:
+    """Distinct TaskEnd events with the task's host and how much it shuffled."""
+    ti, tm = "j.`Task Info`", "j.`Task Metrics`"
+    read, write = f"{tm}.`Shuffle Read Metrics`", f"{tm}.`Shuffle Write Metrics`"
+    count = lambda field: F.coalesce(F.col(field), F.lit(0))
+    cols = [
+        F.col("j.`Stage ID`").alias("stage_id"), _attempt(F.col("j.`Stage Attempt ID`")).alias("stage_attempt"),
+        F.col(f"{ti}.`Task ID`").alias("task_id"), F.col(f"{ti}.Host").alias("host"),
+        F.coalesce(F.col(f"{ti}.Failed"), F.lit(False)).alias("failed"), F.coalesce(F.col(f"{ti}.Killed"), F.lit(False)).alias("killed"),
+        count(f"{tm}.`Executor Run Time`").alias("run_ms"),
+        (count(f"{read}.`Remote Bytes Read`") + count(f"{read}.`Local Bytes Read`")).alias("read_bytes"),
+        count(f"{read}.`Total Records Read`").alias("read_records"), count(f"{read}.`Fetch Wait Time`").alias("fetch_wait_ms"),
+        count(f"{write}.`Shuffle Bytes Written`").alias("write_bytes"), count(f"{write}.`Shuffle Records Written`").alias("write_records"),
+        count(f"{write}.`Shuffle Write Time`").alias("write_ns"),
+    ]
+    return routed(lines, (ev.TASK_END,), cols, ev.TASK_SCHEMA)
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """The five routed event types in one typed table, one row per distinct line."""
     si, ti = "j.`Stage Info`", "j.`Task Info`"

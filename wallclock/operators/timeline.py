@@ -97,34 +97,31 @@ def stage_timeline(gaps: DataFrame, durations: DataFrame, bounds: DataFrame) ->
     return u.withColumn("end_s", F.col("start_s") + F.col("length_s"))
 
 
-def executor_timeline(exec_summary: DataFrame, stage_tl: DataFrame, bucket_order: DataFrame) -> DataFrame:
-    """One lane per (run, executor, statistic) over the whole run.
+def executor_timeline(exec_summary: DataFrame, stages: DataFrame, executors: DataFrame, bounds: DataFrame, bucket_order: DataFrame) -> DataFrame:
+    """One lane per (run, executor, statistic) over all stages of the run, in seconds since it started.
 
-    In each stage the executor worked in, its representative task's buckets
-    are laid from the stage's start offset; the stretches between worked
-    stages (stages it sat out and driver gaps) are single idle segments, so
-    the output grows with the work done, not with executors times stages.
+    In a stage that the executor worked in, its representative task's buckets are laid end to end
+    from the stage's start; a stage that it sat out is one idle segment.  Executors that never ran
+    a task are idle throughout.  Runs without a start event are timed from their first stage.
     """
-    stages = stage_tl.filter(F.col("kind") == "stage").select("run_id", "stage_id", F.col("start_s").alias("stage_start_s"), F.col("end_s").alias("stage_end_s"))
     keys = ["run_id", "executor_id", "statistic"]
-    per_stage = exec_summary.groupBy(*keys, "stage_id").agg(
-        F.collect_list(F.struct("bucket", "ns")).alias("pairs")
-    )
-    per_stage = per_stage.join(stages, ["run_id", "stage_id"]).withColumn("omap", order_map(bucket_order))
-    segs = per_stage.select(*keys, "stage_id", "stage_start_s", "stage_end_s", F.inline(laid_out(F.col("pairs"), F.col("omap"))))
+    first = stages.groupBy("run_id").agg(F.min("submit_ms").alias("first_ms")).join(bounds.select("run_id", "app_start_ms"), "run_id", "left")
+    since = F.coalesce("app_start_ms", "first_ms")
+    at = lambda c: (F.col(c) - since) / F.lit(1000.0)
+    placed = stages.join(first, "run_id").select("run_id", "stage_id", at("submit_ms").alias("stage_start_s"), at("complete_ms").alias("stage_end_s"))
+    worked = exec_summary.groupBy(*keys, "stage_id").agg(F.collect_list(F.struct("bucket", "ns")).alias("pairs"))
+    segs = worked.join(placed, ["run_id", "stage_id"]).withColumn("omap", order_map(bucket_order))
+    segs = segs.select(*keys, "stage_id", "stage_start_s", F.inline(laid_out(F.col("pairs"), F.col("omap"))))
     work = segs.select(
         *keys, "stage_id", F.lit("task").alias("kind"), "bucket", "position",
         (F.col("stage_start_s") + B.seconds(F.col("offset_ns"))).alias("start_s"),
         (F.col("stage_start_s") + B.seconds(F.col("offset_ns") + F.col("ns"))).alias("end_s"),
         (~F.col("bucket").isin(*B.HIDDEN_ON_TIMELINE)).alias("visible"),
     )
-    w = Window.partitionBy(*keys).orderBy("stage_id")
-    idle = per_stage.select(
-        *keys, "stage_id",
-        F.coalesce(F.lag("stage_end_s").over(w), F.lit(0.0)).alias("start_s"),
-        F.col("stage_start_s").alias("end_s"),
-    ).filter(F.col("end_s") > F.col("start_s")).select(
-        *keys, "stage_id", F.lit("idle").alias("kind"), F.lit(None).cast("string").alias("bucket"),
-        F.lit(0).alias("position"), "start_s", "end_s", F.lit(True).alias("visible"),
+    every = executors.select("run_id", "executor_id").union(exec_summary.select("run_id", "executor_id")).distinct()
+    idle = every.join(placed, "run_id").join(exec_summary, ["run_id", "executor_id", "stage_id"], "left_anti").select(
+        "run_id", "executor_id", F.explode(F.array(*map(F.lit, B.STATISTICS))).alias("statistic"),
+        "stage_id", F.lit("idle").alias("kind"), F.lit(None).cast("string").alias("bucket"), F.lit(0).alias("position"),
+        F.col("stage_start_s").alias("start_s"), F.col("stage_end_s").alias("end_s"), F.lit(True).alias("visible"),
     )
     return work.unionByName(idle)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
 from wallclock.functions import events as ev
-from wallclock.operators import checks, compare, driver, parse, phases, stats, summaries, tasks, timeline
+from wallclock.operators import checks, compare, driver, jobs_and_stages, parse, phases, resources, stats, summaries, tasks, timeline
 from wallclock.sources import catalog
 from wallclock.sources.shared import shared_folder
-from wallclock.sources.tables import read_tables
+from wallclock.sources.tables import read_table, read_tables
 
 
 class Profile:
@@ -51,9 +51,13 @@ class Profile:
         self.seed = seed
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Profile":
-        """Profile built from ``<folder>/<table>.parquet`` files."""
+    def from_folder(cls, spark: SparkSession, folder: str, logs: str = "event_lines", catalogue: str = "runs", **kw) -> "Profile":
+        """Profile built from ``<folder>/<table>.parquet`` files.
+
+        ``logs`` and ``catalogue`` name the tables of log lines and of runs.
+        """
         t = read_tables(spark, folder)
+        t["event_lines"], t["runs"] = read_table(spark, folder, logs), read_table(spark, folder, catalogue)
         return cls(**t, **kw)
 
     # Tables keyed by run membership, and every table written by one parse.
@@ -186,6 +190,29 @@ class Profile:
     def app_events(self) -> DataFrame:
         return parse.app_events(self.routed_lines)
 
+    def lines_of(self, *kinds: str) -> DataFrame:
+        """Lines of registered runs that may be one of these events, spread if needed."""
+        lines = catalog.run_lines(self.event_lines, self.runs, owned=self.file_runs)
+        return spread_if_narrow(self.event_lines, lines.filter(ev.mentions_any(F.col("line"), kinds)))
+
+    # Events that few tables need; they are decoded when one of those is asked for.
+
+    @cached_property
+    def executor_events(self) -> DataFrame:
+        return parse.executor_events(self.lines_of(ev.EXECUTOR_ADDED, ev.EXECUTOR_REMOVED))
+
+    @cached_property
+    def job_events(self) -> DataFrame:
+        return parse.job_events(self.lines_of(ev.JOB_START, ev.JOB_END))
+
+    @cached_property
+    def stage_parents(self) -> DataFrame:
+        return parse.stage_parents(self.lines_of(ev.STAGE_COMPLETED))
+
+    @cached_property
+    def task_hosts_and_shuffles(self) -> DataFrame:
+        return parse.task_hosts_and_shuffles(self.lines_of(ev.TASK_END))
+
     # Stages and tasks -----------------------------------------------------
 
     @cached_property
@@ -399,6 +426,44 @@ class Profile:
             self.stage_table, self.assign_phase, self.app_bounds, self.driver_gaps,
         )
 
+    @cached_property
+    def host_health(self) -> DataFrame:
+        return checks.host_health(self.task_hosts_and_shuffles, self.stage_table)
+
+    @cached_property
+    def shuffle_bytes_by_stage(self) -> DataFrame:
+        return checks.shuffle_bytes_by_stage(self.task_hosts_and_shuffles, self.stage_table)
+
+    # Executors, jobs and the stages between ---------------------------------
+
+    @cached_property
+    def executor_lives(self) -> DataFrame:
+        return resources.executor_lives(self.executor_events, self.app_bounds)
+
+    @cached_property
+    def executor_idle_time(self) -> DataFrame:
+        return resources.executor_idle_time(self.executor_lives, self.task_events)
+
+    @cached_property
+    def core_utilization(self) -> DataFrame:
+        return resources.core_utilization(self.executor_lives, self.task_events, self.app_bounds)
+
+    @cached_property
+    def core_time_ledger(self) -> DataFrame:
+        return resources.core_time_ledger(self.executor_lives, self.task_events, self.task_table)
+
+    @cached_property
+    def gc_share(self) -> DataFrame:
+        return resources.gc_share(self.task_table)
+
+    @cached_property
+    def stage_critical_path(self) -> DataFrame:
+        return jobs_and_stages.stage_critical_path(self.stage_table, self.stage_parents, self.job_events, self.app_bounds)
+
+    @cached_property
+    def job_breakdown(self) -> DataFrame:
+        return jobs_and_stages.job_breakdown(self.mean_task, self.stage_durations, self.job_events)
+
     # Statistics -----------------------------------------------------------
 
     @cached_property
@@ -457,6 +522,14 @@ class Profile:
     def stack_offsets(self) -> DataFrame:
         return compare.stack(self.order_buckets, ["run_id"]).select("run_id", "bucket", "position", "seconds", "start_s", "end_s")
 
+    @cached_property
+    def chart_bucket_selection(self) -> DataFrame:
+        return compare.chart_bucket_selection(self.runtime_breakdown, self.bucket_order)
+
+    @cached_property
+    def run_regressions(self) -> DataFrame:
+        return compare.run_regressions(self.runtime_breakdown, self.runs, self.app_bounds)
+
     @cached_property
     def scaling_efficiency(self) -> DataFrame:
         return compare.scaling_efficiency(self.compare_runs)
@@ -484,7 +557,9 @@ class Profile:
 
     @cached_property
     def executor_timeline(self) -> DataFrame:
-        return timeline.executor_timeline(self.executor_summary, self.stage_timeline, self.bucket_order)
+        included = self.stage_table.join(self.stage_info.filter("not excluded"), ["run_id", "stage_id"], "left_semi")
+        executors = self.app_events.filter(F.col("event") == ev.EXECUTOR_ADDED)
+        return timeline.executor_timeline(self.executor_summary, included, executors, self.app_bounds, self.bucket_order)
 
     @cached_property
     def executor_breakdown(self) -> DataFrame:

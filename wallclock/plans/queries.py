@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
+from wallclock.operators import checks
 from wallclock.plans import jobs
 from wallclock.plans.profile import Profile
 from wallclock.sources.event_log import scan_event_log as _scan
@@ -23,6 +24,11 @@ def _p(spark: SparkSession, folder: str) -> Profile:
     return Profile.from_folder(spark, folder).materialized()
 
 
+def _dag(spark: SparkSession, folder: str) -> Profile:
+    """Profile of the applications whose jobs hold several dependent stages."""
+    return Profile.from_folder(spark, folder, "dag_event_lines", "dag_runs").materialized()
+
+
 # Sources and parsing ---------------------------------------------------------
 
 def scan_event_log(spark, folder):
@@ -164,6 +170,10 @@ def random_task(spark, folder, seed: int = 42):
     return Profile.from_folder(spark, folder, seed=seed).materialized().chosen_task("random")
 
 
+def representative_tasks_by_key(spark, folder):
+    return _p(spark, folder).representative_tasks_by_key
+
+
 def executor_summary(spark, folder):
     return _p(spark, folder).executor_summary
 
@@ -194,8 +204,10 @@ def fleet_bucket_totals(spark, folder):
 
 # Checks --------------------------------------------------------------------
 
-def validate_tasks(spark, folder):
-    return _p(spark, folder).validate_tasks
+def validate_tasks(spark, folder, strict=False):
+    """Counts of broken tasks per stage; with ``strict``, any of them fails the job that reads the result."""
+    found = _p(spark, folder).validate_tasks
+    return checks.strict(found) if strict else found
 
 
 def reconcile_run(spark, folder):
@@ -222,6 +234,40 @@ def executor_load(spark, folder):
     return _p(spark, folder).executor_load
 
 
+def host_health(spark, folder):
+    return _p(spark, folder).host_health
+
+
+def shuffle_bytes_by_stage(spark, folder):
+    return _p(spark, folder).shuffle_bytes_by_stage
+
+
+def gc_share(spark, folder):
+    return _p(spark, folder).gc_share
+
+
+# Executors, jobs and stages -------------------------------------------------
+
+def executor_idle_time(spark, folder):
+    return _dag(spark, folder).executor_idle_time
+
+
+def core_time_ledger(spark, folder):
+    return _dag(spark, folder).core_time_ledger
+
+
+def core_utilization(spark, folder):
+    return _p(spark, folder).core_utilization
+
+
+def stage_critical_path(spark, folder):
+    return _dag(spark, folder).stage_critical_path
+
+
+def job_breakdown(spark, folder):
+    return _dag(spark, folder).job_breakdown
+
+
 # Statistics ----------------------------------------------------------------
 
 def bucket_stats(spark, folder):
@@ -283,6 +329,14 @@ def stack_offsets(spark, folder):
     return _p(spark, folder).stack_offsets
 
 
+def chart_bucket_selection(spark, folder):
+    return _p(spark, folder).chart_bucket_selection
+
+
+def run_regressions(spark, folder):
+    return _p(spark, folder).run_regressions
+
+
 def scaling_efficiency(spark, folder):
     return _p(spark, folder).scaling_efficiency
 
