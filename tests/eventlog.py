@@ -17,9 +17,21 @@ def executor_added(ts, executor_id):
                        "Executor Info": {"Host": "h", "Total Cores": 4}})
 
 
-def stage_completed(stage_id, name, submit, complete, attempt=0, failure=None):
+def executor_removed(ts, executor_id):
+    return json.dumps({"Event": "SparkListenerExecutorRemoved", "Timestamp": ts, "Executor ID": executor_id, "Removed Reason": "idle"})
+
+
+def job_start(job_id, submit, stage_ids):
+    return json.dumps({"Event": "SparkListenerJobStart", "Job ID": job_id, "Submission Time": submit, "Stage IDs": stage_ids})
+
+
+def job_end(job_id, complete):
+    return json.dumps({"Event": "SparkListenerJobEnd", "Job ID": job_id, "Completion Time": complete, "Job Result": {"Result": "JobSucceeded"}})
+
+
+def stage_completed(stage_id, name, submit, complete, attempt=0, failure=None, parents=()):
     info = {"Stage ID": stage_id, "Stage Attempt ID": attempt, "Stage Name": name, "Number of Tasks": 1,
-            "Details": "line one\nline two", "Submission Time": submit, "Completion Time": complete}
+            "Details": "line one\nline two", "Submission Time": submit, "Completion Time": complete, "Parent IDs": list(parents)}
     if failure:
         info["Failure Reason"] = failure
     return json.dumps({"Event": "SparkListenerStageCompleted", "Stage Info": info})
