@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from corpora import documents, words
 from pyspark.sql import functions as F
 
@@ -38,8 +39,20 @@ def test_near_duplicate_groups(spark):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 x, y = root(i), root(j)
                 parent[max(x, y)] = min(x, y)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicate_groups(documents(spark, texts)).collect()}
-    assert found == {i: (len(s), root(i)) for i, s in enumerate(sets)}
+    for whole in (False, True):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicate_groups(documents(spark, texts), whole).collect()}
+        assert found == {i: (len(s), root(i)) for i, s in enumerate(sets)}
+
+
+def test_whole_prefixes_of_similar_sets_always_share_two():
+    rng = np.random.default_rng(1)
+    for size in (5, 20, 500):
+        for _ in range(200):
+            both = rng.integers(0, 2**63, size * 2, dtype=np.uint64)
+            change = size // 9  # so many on either side leave a similarity of 0.8
+            a, b = np.sort(both[:size]), np.sort(both[change : size + change])
+            common = np.sort(rng.choice(both, size // 3))
+            assert len(np.intersect1d(*(jaccard.first_shingles(x, common, True) for x in (a, b)))) >= 2
 
 
 def test_repeated_passages(spark):
@@ -115,3 +128,20 @@ def test_benchmark_item_without_its_first_word_starts_a_text(spark):
     docs = documents(spark, [" ".join([*item[1:], "and", "then", "more"]), " ".join(item[1:])])
     items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id, r.start) for r in decontaminate.find_leaks(docs, items).collect()) == [(0, 7, 0), (1, 7, 0)]
+
+
+def test_texts_that_hold_one_end_of_a_benchmark_item(spark):
+    item = [f"q{i}" for i in range(40)]
+    texts = [item[:35], item[5:], [*item[5:], *"and then more words follow it here".split()], ["before", *item[:35]], item[:30]]
+    docs = documents(spark, [" ".join(t) for t in texts])
+    items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item))], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.start) for r in decontaminate.find_leaks(docs, items).collect())
+    assert found == [(d, i, start) for d, start in enumerate([0, 0, 0, 1]) for i in (7, 8)]
+
+
+def test_recall_of_windows_that_are_just_similar_enough(spark):
+    items = [[f"i{n}w{i}" for i in range(49)] for n in range(400)]  # 45 shingles, of which one changed word costs 5
+    texts = [" ".join([*item[:20], "x", *item[21:]]) for item in items]  # 40 / 50: exactly 0.8
+    table = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(documents(spark, texts), table).collect()
+    assert all(r.doc_id == r.item_id and r.similarity == 0.8 for r in found) and len(found) >= 398

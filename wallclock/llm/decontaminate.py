@@ -6,7 +6,7 @@ Every item is compared with windows of its own number of words:
    Only windows that share enough shingles with an item in the same order are kept.
 2. Each window and each item gets a SimHash of its shingles. The 64 bits are cut into
    RADIUS + 1 blocks: fingerprints within RADIUS agree in one block at least, so a join on
-   the blocks finds all of them.
+   the item and the blocks finds all of them.
 3. Candidates are verified by their shingles, each weighted by how often it occurs:
    the sum of the smaller weights over that of the larger must reach SIMILARITY.
 """
@@ -21,7 +21,8 @@ from wallclock.llm.substring_dedup import document_keys
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
+#: Bits in which similar fingerprints may differ. At a similarity of 0.8 it is 10 of 64 on average.
+RADIUS = 23
 #: Benchmark shingles that are sent to all executors, about 50 MB; more are joined by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -60,50 +61,50 @@ def blocks(fingerprint: str) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) in documents (doc_id, text).
 
-    Returns doc, version, doc_id, item, item_id, start (the first word, from 0) and similarity, for
-    the best window of each document and item. doc and version identify a row of docs, as
-    document_keys makes them; equal rows count as one. Items and documents of fewer than five
-    words, or null, match nothing.
+    Returns doc, version, doc_id, item_id, start (the first word, from 0) and similarity, for the
+    best window of each document and item. doc and version identify a row of docs, as document_keys
+    makes them; equal rows count as one. An item that begins before a document or ends after it is
+    compared with the window that is there. Items and documents of fewer than five words, or null,
+    match nothing.
     """
-    items = with_shingles(benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), "text").distinct())
-    items = items.filter("shingles is not null").select("item_id", "item", (F.size("shingles")).alias("size"), F.posexplode("shingles").alias("offset", "shingle"))
+    named = with_shingles(benchmark.select("item_id", F.xxhash64("text").alias("item"), "text").distinct()).filter("shingles is not null")
+    named = written(named, "benchmark")
+    items = named.dropDuplicates(["item"]).select("item", F.size("shingles").alias("size"), F.posexplode("shingles").alias("offset", "shingle"))
     items = written(items, "benchmark-shingles")
-    places = items.select("shingle", "size", "offset").distinct()
+    places = items
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
 
     keyed = docs.select("doc_id", *document_keys(docs), "text")
     found = with_shingles(keyed.drop("doc_id")).select("doc", "version", F.posexplode("shingles").alias("at", "shingle")).join(places, "shingle")
-    windows = found.groupBy("doc", "version", "size", (F.col("at") - F.col("offset")).alias("start")).count()
+    windows = found.groupBy("doc", "version", "item", "size", (F.col("at") - F.col("offset")).alias("start")).count()
     # A similar window has lost a ninth of the shingles at most, and each word put in or left out,
     # which shifts what follows, costs four: this many must stand at the same distance.
-    windows = windows.filter("count * (size + 36) >= 31 * size")
-    # An item whose first words are missing at the start of a document is compared with the first window.
-    windows = written(windows.select("doc", "version", "size", F.greatest("start", F.lit(0)).alias("start")).distinct(), "windows")
+    windows = written(windows.filter("count * (size + 36) >= 31 * size").drop("count"), "windows")
 
     hit = keyed.join(windows.select("doc", "version").distinct(), ["doc", "version"], "left_semi").distinct()
-    inside = with_shingles(hit).join(windows, ["doc", "version"]).select(
-        "doc", "version", "doc_id", "size", "start", F.explode(F.slice("shingles", F.col("start") + 1, F.col("size"))).alias("shingle")
-    )
-    window = ["doc", "version", "doc_id", "size", "start"]
+    window = ["doc", "version", "doc_id", "item", "size", "start"]
+    first, end = F.greatest("start", F.lit(0)), F.col("start") + F.col("size")
+    inside = with_shingles(hit).join(windows, ["doc", "version"]).select(*window, F.explode(F.slice("shingles", first + 1, end - first)).alias("shingle"))
     inside = written(inside, "window-shingles")
     near = (
         simhash(inside, window).select("*", blocks("simhash").alias("block"))
-        .join(simhash(items, ["item", "item_id", "size"]).select("item", "item_id", "size", F.col("simhash").alias("other"), blocks("simhash").alias("block")), ["size", "block"])
+        .join(simhash(items, ["item"]).select("item", F.col("simhash").alias("other"), blocks("simhash").alias("block")), ["item", "block"])
         .filter(F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= RADIUS)
-        .select(*window, "item", "item_id").distinct()
+        .select(*window).distinct()
     )
-    weights = inside.groupBy("doc", "version", "size", "start", "shingle").agg(F.count("*").alias("weight"))
+    weights = inside.groupBy(*window, "shingle").agg(F.count("*").alias("weight"))
     others = items.groupBy("item", "shingle").agg(F.count("*").alias("other"))
-    shared = (
-        near.join(weights, ["doc", "version", "size", "start"]).join(others, ["item", "shingle"])
-        .groupBy(*window, "item", "item_id").agg(F.sum(F.least("weight", "other")).alias("shared"))
+    # What the window has besides the item counts as well, so all of its shingles are kept.
+    shared = weights.join(near, window, "left_semi").join(others, ["item", "shingle"], "left").groupBy(*window).agg(
+        F.sum(F.least("weight", F.coalesce("other", F.lit(0)))).alias("shared"), F.sum("weight").alias("length")
     )
-    similarity = F.col("shared") / (2 * F.col("size") - F.col("shared"))
+    similarity = F.col("shared") / (F.col("size") + F.col("length") - F.col("shared"))
     best = shared.select("*", similarity.alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
-    return best.groupBy("doc", "version", "doc_id", "item", "item_id").agg(
-        F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"), F.max("similarity").alias("similarity")
+    best = best.groupBy("doc", "version", "doc_id", "item").agg(
+        F.greatest(F.max_by("start", F.struct("similarity", -F.col("start"))), F.lit(0)).alias("start"), F.max("similarity").alias("similarity")
     )
+    return best.join(named.select("item", "item_id"), "item").select("doc", "version", "doc_id", "item_id", "start", "similarity")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -80,25 +80,28 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
 
-def first_shingles(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The first shingles of a sorted set, as many as similar sets need to share two."""
+def first_shingles(shingles: np.ndarray, common: np.ndarray, whole: bool = False) -> np.ndarray:
+    """The first shingles of a sorted set, as many as similar sets need to share two.
+
+    Unless whole, a prefix is cut where similar sets share two but for one pair in 10 ** 11.
+    """
     most = len(shingles) // 5 + 2
     at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
     last = common[at] == shingles if len(common) else np.zeros(len(shingles), bool)
     # Of the rarer shingles, similar sets differ in this share at most; each one in a prefix is another chance.
     differ = len(shingles) / 4 / max(1, len(shingles) - last.sum())
-    if differ < 0.9:
+    if differ < 0.9 and not whole:
         most = min(most, 3 + int(np.ceil(30 / -np.log(differ))))
     return np.concatenate([shingles[~last][:most], shingles[last]])[:most]
 
 
-def _nodes(common: Broadcast):
-    return lambda batches: _describe(batches, common.value)
+def _nodes(common: Broadcast, whole: bool):
+    return lambda batches: _describe(batches, common.value, whole)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray, whole: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(digest(s), len(s), first_shingles(s, common).view(np.int64), bitmap(s)) for s in shingle_sets(batch.column("text"))]
+        rows = [(digest(s), len(s), first_shingles(s, common, whole).view(np.int64), bitmap(s)) for s in shingle_sets(batch.column("text"))]
         node, size, prefix, bits = zip(*rows) if rows else ((),) * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("version"), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
@@ -236,17 +239,18 @@ def across_groups(members: DataFrame, signatures: DataFrame, edges: DataFrame, n
     return dealt.applyInPandas(lambda blocks: _tree_pairs(blocks, nearest), "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, whole_prefixes: bool = False) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every row of docs.
 
-    A last column, version, is a hash that tells texts with equal ids apart.
+    A last column, version, is a hash that tells texts with equal ids apart. whole_prefixes finds
+    every link for certain, at several times the cost; without it, one in 10 ** 11 may be missed.
 
     Words are lower-cased (A-Z). Texts without words, or null, have no shingles and are linked with
     nothing: their component is their own id. Rows with equal texts are one group, also if they share
     an id; null ids are never the smallest unless a group has no other.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(_nodes(common), "doc_id long, version long, node long, size long, prefix array<long>, bits binary")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(_nodes(common, whole_prefixes), "doc_id long, version long, node long, size long, prefix array<long>, bits binary")
     rows = written(rows, "shingle-sets")
     # A set of four may link with one of five; smaller sets only with equal ones, which are one node.
     linking = rows.filter("size > 3")

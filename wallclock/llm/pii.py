@@ -9,6 +9,7 @@ which is nearly all of it, is never looked at again.
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -31,6 +32,8 @@ _URL = re.compile(r"[^\s<>\"'|]+")
 #: What may stand between a cue and its identifier, then the identifier.
 _ACCOUNT = re.compile(r"[^\S\n]{0,3}(?:(?:no|nr|number|id)\b)?[.:#=]{0,2}[^\S\n]{0,3}([A-Z0-9](?:[ /-]?[A-Z0-9])+)", re.ASCII)
 
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+
 
 @lru_cache(1)
 def _anchors() -> ahocorasick.Automaton:
@@ -39,8 +42,9 @@ def _anchors() -> ahocorasick.Automaton:
     for word, what in words + [(s, "scheme") for s in SCHEMES]:
         found.add_word(word, (what, len(word)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        forms = ({word, word.upper(), word.capitalize()} for word in cue.split(" "))
+        for form in map(" ".join, product(*forms)):
+            found.add_word(form, ("iban" if cue == "iban" else "cue", len(form)))
     found.make_automaton()
     return found
 
@@ -53,6 +57,16 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the IBAN ends that starts a run of capitals and digits in groups, if its check digits are right."""
+    while end > start:
+        letters = re.sub("[ /-]", "", text[start:end])
+        if _IBAN.fullmatch(letters) and int("".join(str(int(c, 36)) for c in letters[4:] + letters[:4])) % 97 == 1:
+            return end
+        end = max(text.rfind(c, start, end) for c in " /-")  # perhaps the last group is another word
+    return None
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data, by kind, then start, in code points.
 
@@ -103,11 +117,13 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if match and (address := match[0].rstrip(".,;:!?)]}")):
                 past["address"] = last + 1 + len(address)
                 found["address"].append((at, past["address"]))
-        elif what == "cue" and at >= past["account"] and not (at and text[at - 1].isalnum()):
+        elif what in ("cue", "iban") and at >= past["account"] and not (at and text[at - 1].isalnum()) and not text[last + 1 : last + 2].isalpha():
             match = _ACCOUNT.match(text, last + 1)
             if match and sum(c.isdigit() for c in match[1]) >= 5:
-                found["account"].append(match.span(1))
-                past["account"] = match.end()
+                end = iban_end(text, *match.span(1)) if what == "iban" else match.end()
+                if end:
+                    found["account"].append((match.start(1), end))
+                    past["account"] = end
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
