@@ -23,7 +23,7 @@ NO_RANK = np.int32(2**31 - 1)
 #: Pieces of more bytes than this are merged one by one, with a heap.
 WIDEST = 128
 #: Memory for stretches that a task remembers with their ids, in bytes; it starts afresh beyond that.
-REMEMBERED = 64 << 20
+REMEMBERED = 32 << 20
 #: What Python needs for a remembered stretch besides its characters and ids.
 OVERHEAD = 180
 #: Pieces in one matrix.

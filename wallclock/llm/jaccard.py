@@ -36,6 +36,8 @@ PERCENT = 80
 #: prefixes. Documents average hundreds of shingles, so there are a few million of these at most.
 COMMON, LEAST_COMMON = 1 / 5000, 50
 BITMAP_WORDS = 64
+#: Documents whose sets are held at a time.
+PART = 1000
 #: Nodes under one node of a signature tree.
 FANOUT = 8
 #: Nodes that a block may have before it is cut into pieces, of which each pair is compared.
@@ -67,10 +69,19 @@ def bitmap(shingles: np.ndarray) -> bytes:
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the shingles that are common, or half as common, among the documents of a batch."""
     for batch in batches:
-        sets = list(shingle_sets(batch.column("text")))
-        shingles, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-        often = n >= max(2, len(sets) * COMMON / 2)
-        yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+        every = np.concatenate([*shingle_sets(batch.column("text")), np.zeros(0, np.uint64)])
+        every.sort()
+        # Nearly all stand in one document only; the others are few.
+        shingles, n = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        often = n + 1 >= len(batch) * COMMON / 2
+        yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often] + 1)], ["shingle", "n"])
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of PART at most, so that few sets are held at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), PART):
+            yield batch.slice(at, PART)
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -100,7 +111,7 @@ def _nodes(common: Broadcast, whole: bool):
 
 
 def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray, whole: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = [(digest(s), len(s), first_shingles(s, common, whole).view(np.int64), bitmap(s)) for s in shingle_sets(batch.column("text"))]
         node, size, prefix, bits = zip(*rows) if rows else ((),) * 4
         yield pa.RecordBatch.from_arrays(
@@ -110,10 +121,10 @@ def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray, whole: bool
 
 
 def _whole_sets(wanted: Broadcast):
-    """node and shingles of the documents whose node passes, once for each batch."""
+    """node and shingles of the documents whose node passes, once for each part of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = {}
             for shingles in shingle_sets(batch.column("text")):
                 node = digest(shingles)
