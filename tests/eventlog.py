@@ -12,6 +12,19 @@ def app_end(ts):
     return json.dumps({"Event": "SparkListenerApplicationEnd", "Timestamp": ts})
 
 
+def environment(properties):
+    return json.dumps({"Event": "SparkListenerEnvironmentUpdate", "JVM Information": {}, "Spark Properties": properties})
+
+
+def stage_submitted(stage_id, name, submit, attempt=0):
+    return json.dumps({"Event": "SparkListenerStageSubmitted", "Stage Info": {
+        "Stage ID": stage_id, "Stage Attempt ID": attempt, "Stage Name": name, "Submission Time": submit}})
+
+
+def task_start(stage_id, task_id, launch):
+    return json.dumps({"Event": "SparkListenerTaskStart", "Stage ID": stage_id, "Task Info": {"Task ID": task_id, "Launch Time": launch, "Finish Time": 0}})
+
+
 def executor_added(ts, executor_id):
     return json.dumps({"Event": "SparkListenerExecutorAdded", "Timestamp": ts, "Executor ID": executor_id,
                        "Executor Info": {"Host": "h", "Total Cores": 4}})
@@ -39,7 +52,7 @@ def stage_completed(stage_id, name, submit, complete, attempt=0, failure=None, p
 
 def task_end(stage_id, task_id, executor_id, launch, finish, *, attempt=0, deser=0, run=0, result_ser=0,
              gc=0, fetch_wait=0, shuffle_write_ns=0, getting_result=0, failed=False, killed=False,
-             accumulables=(), reason="Success"):
+             accumulables=(), reason="Success", memory=0):
     return json.dumps({
         "Event": "SparkListenerTaskEnd", "Stage ID": stage_id, "Stage Attempt ID": attempt,
         "Task Type": "ResultTask", "Task End Reason": {"Reason": reason},
@@ -48,7 +61,7 @@ def task_end(stage_id, task_id, executor_id, launch, finish, *, attempt=0, deser
                       "Getting Result Time": getting_result, "Failed": failed, "Killed": killed,
                       "Speculative": False, "Accumulables": list(accumulables)},
         "Task Metrics": {"Executor Deserialize Time": deser, "Executor Run Time": run,
-                         "Result Serialization Time": result_ser, "JVM GC Time": gc,
+                         "Result Serialization Time": result_ser, "JVM GC Time": gc, "Peak Execution Memory": memory,
                          "Shuffle Read Metrics": {"Fetch Wait Time": fetch_wait},
                          "Shuffle Write Metrics": {"Shuffle Write Time": shuffle_write_ns}},
     })

@@ -26,6 +26,9 @@ LOG_START = "SparkListenerLogStart"
 EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 JOB_START = "SparkListenerJobStart"
 JOB_END = "SparkListenerJobEnd"
+ENVIRONMENT_UPDATE = "SparkListenerEnvironmentUpdate"
+STAGE_SUBMITTED = "SparkListenerStageSubmitted"
+TASK_START = "SparkListenerTaskStart"
 
 CORRUPT_FIELD = "_corrupt_line"
 
@@ -85,9 +88,19 @@ EVENT_SCHEMA = _struct(
 
 
 # Fields that only some tables need, decoded apart from the events above.
-EXECUTOR_SCHEMA = "Event string, Timestamp long, `Executor ID` string, `Executor Info` struct<`Total Cores`: int>"
+EXECUTOR_SCHEMA = "Event string, Timestamp long, `Executor ID` string, `Executor Info` struct<`Total Cores`: int, Host: string>"
 JOB_SCHEMA = "Event string, `Job ID` long, `Submission Time` long, `Completion Time` long, `Stage IDs` array<long>"
 PARENTS_SCHEMA = "Event string, `Stage Info` struct<`Stage ID`: long, `Stage Attempt ID`: int, `Parent IDs`: array<long>>"
+SETTINGS_SCHEMA = "Event string, `Spark Properties` map<string, string>"
+MEMORY_SCHEMA = """Event string, `Task Info` struct<`Executor ID`: string, `Launch Time`: long, `Finish Time`: long>,
+    `Task Metrics` struct<`Peak Execution Memory`: long>"""
+# What any event says about time and about the job, stage or task that starts or ends with it.
+TIMES = ("Timestamp", "Submission Time", "Completion Time", "Launch Time", "Finish Time")
+_TIMES = ", ".join(f"`{t}`: long" for t in TIMES)
+PROGRESS_SCHEMA = f"""struct<Event: string, {_TIMES}, `Job ID`: long,
+    `Stage Info`: struct<{_TIMES}, `Stage ID`: long, `Stage Attempt ID`: int, `Stage Name`: string>,
+    `Task Info`: struct<{_TIMES}, `Task ID`: long, Failed: boolean>,
+    `Task End Reason`: struct<Reason: string, `Class Name`: string>>"""
 TASK_SCHEMA = """Event string, `Stage ID` long, `Stage Attempt ID` int,
     `Task Info` struct<`Task ID`: long, Host: string, Failed: boolean, Killed: boolean>,
     `Task Metrics` struct<`Executor Run Time`: long,

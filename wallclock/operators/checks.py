@@ -144,6 +144,40 @@ def executor_load(tasks: DataFrame, task_events: DataFrame) -> DataFrame:
     return out.select(*keys, z("tasks"), z("busy_ms"), z("gc_ms"), "first_launch_ms", "last_finish_ms", z("failed"))
 
 
+def unfinished_runs(lines: DataFrame, app_events: DataFrame) -> DataFrame:
+    """What each run without an ApplicationEnd event was doing when its log broke off.
+
+    Only the lines of those runs are decoded. Repeated lines change none of the results, so
+    they needn't be dropped first.
+    """
+    ended = app_events.filter(F.col("event") == ev.APPLICATION_END).select("run_id").distinct()
+    events = lines.join(ended, "run_id", "left_anti").filter(ev.is_valid_json_object(F.col("line"))).select("run_id", ev.decode(F.col("line"), ev.PROGRESS_SCHEMA).alias("j"))
+    j = lambda *path: F.col(".".join(["j", *(f"`{p}`" for p in path)]))
+    event, stage, task = j("Event"), "Stage Info", "Task Info"
+    is_a = lambda *kinds: F.coalesce(event.isin(*kinds), F.lit(False))
+    job_event, stage_event = is_a(ev.JOB_START, ev.JOB_END), is_a(ev.STAGE_SUBMITTED, ev.STAGE_COMPLETED)
+    task_event = is_a(ev.TASK_START, ev.TASK_END)
+    submitted, finished = j(stage, "Submission Time"), j(task, "Finish Time")
+    failure = F.coalesce(j("Task End Reason", "Class Name"), j("Task End Reason", "Reason"))
+    works = events.select(
+        "run_id",
+        F.when(job_event, "job").when(stage_event, "stage").when(task_event, "task").alias("kind"),
+        F.when(job_event, j("Job ID")).when(stage_event, j(stage, "Stage ID")).when(task_event, j(task, "Task ID")).alias("id"),
+        F.when(stage_event, F.coalesce(j(stage, "Stage Attempt ID"), F.lit(0))).alias("attempt"),
+        is_a(ev.JOB_START, ev.STAGE_SUBMITTED, ev.TASK_START).alias("begun"),
+        is_a(ev.JOB_END, ev.STAGE_COMPLETED, ev.TASK_END).alias("done"),
+        F.greatest(*(j(*at, t) for at in ((), (stage,), (task,)) for t in ev.TIMES)).alias("last_ms"),
+        F.when(is_a(ev.STAGE_SUBMITTED) & submitted.isNotNull(), F.struct(submitted, j(stage, "Stage ID"), j(stage, "Stage Name").alias("name"))).alias("last_stage"),
+        F.when(is_a(ev.TASK_END) & j(task, "Failed") & finished.isNotNull(), F.struct(finished, j(task, "Task ID"), failure.alias("name"))).alias("last_failure"),
+    )
+    latest = [F.max(c).alias(c) for c in ("last_ms", "last_stage", "last_failure")]
+    works = works.groupBy("run_id", "kind", "id", "attempt").agg(F.max("begun").alias("begun"), F.max("done").alias("done"), *latest)
+    still = lambda kind: F.count_if((F.col("kind") == kind) & F.col("begun") & ~F.col("done")).alias(f"open_{kind}s")
+    return works.groupBy("run_id").agg(still("job"), still("stage"), still("task"), *latest).select(
+        "run_id", "last_ms", F.col("last_stage.name").alias("last_stage"), "open_jobs", "open_stages", "open_tasks", F.col("last_failure.name").alias("last_failure")
+    )
+
+
 def host_health(attempts: DataFrame, stages: DataFrame) -> DataFrame:
     """Per host, over all runs: failed attempts, and how its tasks' run time compares with their peers'.
 

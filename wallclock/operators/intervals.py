@@ -8,17 +8,32 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 
 
+def hourly(intervals: DataFrame, columns: list[str], start: str, end: str) -> DataFrame:
+    """The intervals cut at full hours, as columns, hour, s and e; empty ones are left out."""
+    cut = intervals.filter(F.col(start) < F.col(end)).select(
+        *columns, F.col(start).alias("s"), F.col(end).alias("e"),
+        F.explode(F.sequence(F.expr(f"{start} div {HOUR_MS}"), F.expr(f"({end} - 1) div {HOUR_MS}"))).alias("hour"),
+    )
+    return cut.select(*columns, "hour", F.greatest("s", F.col("hour") * HOUR_MS).alias("s"), F.least("e", (F.col("hour") + 1) * HOUR_MS).alias("e"))
+
+
+def hourly_changes(intervals: DataFrame, keys: list[str], start: str, end: str, weight: str) -> DataFrame:
+    """By how much the summed weight of the running intervals changes, as keys, hour, at and change.
+
+    Each hour starts at zero, so that a sum over its changes gives the level at any moment.
+    """
+    ends = F.array(F.struct(F.col("s").alias("at"), F.col(weight).alias("change")), F.struct(F.col("e").alias("at"), (-F.col(weight)).alias("change")))
+    changes = hourly(intervals, [*keys, weight], start, end).select(*keys, "hour", F.inline(ends))
+    return changes.groupBy(*keys, "hour", "at").agg(F.sum("change").alias("change"))
+
+
 def covered_ms(intervals: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
     """Per group, the ms within at least one interval; intervals that overlap count once.
 
     Intervals are cut at full hours and merged hour by hour, so the many tasks
     of a group that lasts for days aren't sorted in one place.
     """
-    cut = intervals.filter(F.col(start) < F.col(end)).select(
-        *keys, F.col(start).alias("s"), F.col(end).alias("e"),
-        F.explode(F.sequence(F.expr(f"{start} div {HOUR_MS}"), F.expr(f"({end} - 1) div {HOUR_MS}"))).alias("hour"),
-    )
-    cut = cut.select(*keys, "hour", F.greatest("s", F.col("hour") * HOUR_MS).alias("s"), F.least("e", (F.col("hour") + 1) * HOUR_MS).alias("e"))
+    cut = hourly(intervals, keys, start, end)
     earlier = Window.partitionBy(*keys, "hour").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("e").over(earlier), F.col("s"))
     new = cut.select(*keys, F.greatest(F.lit(0), F.col("e") - F.greatest("s", reached)).alias("ms"))

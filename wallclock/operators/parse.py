@@ -96,10 +96,10 @@ def app_events(lines: DataFrame) -> DataFrame:
 
 
 def executor_events(lines: DataFrame) -> DataFrame:
-    """Distinct events of executors that were added, with their cores, or removed."""
+    """Distinct events of executors that were added, with their cores and host, or removed."""
     cols = [
         F.col("j.Event").alias("event"), F.col("j.Timestamp").alias("ts_ms"), F.col("j.`Executor ID`").alias("executor_id"),
-        F.col("j.`Executor Info`.`Total Cores`").alias("cores"),
+        F.col("j.`Executor Info`.`Total Cores`").alias("cores"), F.col("j.`Executor Info`.Host").alias("host"),
     ]
     return routed(lines, (ev.EXECUTOR_ADDED, ev.EXECUTOR_REMOVED), cols, ev.EXECUTOR_SCHEMA)
 
@@ -141,6 +141,21 @@ def task_hosts_and_shuffles(lines: DataFrame) -> DataFrame:
     return routed(lines, (ev.TASK_END,), cols, ev.TASK_SCHEMA)
 
 
+def environments(lines: DataFrame) -> DataFrame:
+    """The Spark properties of each distinct environment event."""
+    return routed(lines, (ev.ENVIRONMENT_UPDATE,), [F.col("j.`Spark Properties`").alias("properties")], ev.SETTINGS_SCHEMA)
+
+
+def task_memory(lines: DataFrame) -> DataFrame:
+    """Distinct TaskEnd events with the most execution memory that the task held."""
+    ti = "j.`Task Info`"
+    cols = [
+        F.col(f"{ti}.`Executor ID`").alias("executor_id"), F.col(f"{ti}.`Launch Time`").alias("launch_ms"), F.col(f"{ti}.`Finish Time`").alias("finish_ms"),
+        F.coalesce("j.`Task Metrics`.`Peak Execution Memory`", F.lit(0)).alias("bytes"),
+    ]
+    return routed(lines, (ev.TASK_END,), cols, ev.MEMORY_SCHEMA)
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """The five routed event types in one typed table, one row per distinct line."""
     si, ti = "j.`Stage Info`", "j.`Task Info`"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wallclock.functions import buckets as B
 from wallclock.functions import events as ev
-from wallclock.operators.intervals import covered_ms, level_changes
+from wallclock.operators.intervals import covered_ms, hourly_changes, level_changes
 from wallclock.operators.tasks import kept_attempts
 
 MINUTE_MS = 60_000
@@ -92,3 +93,69 @@ def gc_share(tasks: DataFrame, high: float = 0.1) -> DataFrame:
     gc, run = F.col("gc_ms"), F.col("run_ms")
     limit = F.lit(str(high)).cast("decimal(10,5)")  # a tenth exactly isn't more than a tenth
     return g.withColumn("gc_share", F.when(run != 0, gc / run)).withColumn("high", gc > run * limit)
+
+
+def wall_clock_by_phase(task_events: DataFrame, phases: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each run's wall-clock time by phase, every moment counted once, however its stages overlap.
+
+    While tasks run, a moment is split equally among them, and each part goes to the phase of the
+    task's stage, or to 'Unfinished Stages'. While none runs, it is driver time. Failed attempts
+    count, killed ones don't.
+
+    A task's part is what the time per running task adds up to between its launch and its finish.
+    This sum is taken hour by hour, so no window holds more than the moments of an hour.
+    """
+    full = bounds.filter("app_start_ms < app_end_ms").select("run_id", "app_start_ms", "app_end_ms", "wall_ms")
+    spans = task_events.filter("not killed").join(phases.select("run_id", "stage_id", "phase"), ["run_id", "stage_id"], "left").join(full, "run_id")
+    spans = spans.select(
+        "run_id", F.coalesce("phase", F.lit("Unfinished Stages")).alias("phase"), F.lit(1).alias("tasks"),
+        F.greatest("launch_ms", "app_start_ms").alias("launch_ms"), F.least("finish_ms", "app_end_ms").alias("finish_ms"),
+    )
+    in_order = Window.partitionBy("run_id", "hour").orderBy("at", "phase")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t = hourly_changes(spans, ["run_id", "phase"], "launch_ms", "finish_ms", "tasks")
+    t = t.withColumns({"running": F.sum("change").over(so_far), "ms": F.lead("at").over(in_order) - F.col("at")})
+    busy = (F.col("running") > 0) & (F.col("ms") > 0)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("per_task", F.coalesce(F.sum(F.when(busy, F.col("ms") / F.col("running")).otherwise(0.0)).over(before), F.lit(0.0)))
+    parts = t.groupBy("run_id", "phase").agg(F.sum(-F.col("change") * F.col("per_task")).alias("ms"), F.sum(F.when(busy, F.col("ms")).otherwise(0)).alias("busy_ms"))
+    idle = full.join(parts.groupBy("run_id").agg(F.sum("busy_ms").alias("busy_ms")), "run_id", "left")
+    idle = idle.select("run_id", F.lit(B.DRIVER_COMPUTE).alias("phase"), (F.col("wall_ms") - F.coalesce("busy_ms", F.lit(0))).cast("double").alias("ms")).filter("ms > 0")
+    total = parts.select("run_id", "phase", "ms").unionByName(idle).groupBy("run_id", "phase").agg(F.sum("ms").alias("ms"))
+    return total.join(full, "run_id").select("run_id", "phase", (F.col("ms") / 1000).alias("seconds"), (F.col("ms") / F.col("wall_ms")).alias("share"))
+
+
+MIB = 2**20
+
+
+def memory_bytes(setting):
+    """The bytes that a memory setting such as '24g' stands for; without a unit it is in MiB.
+
+    Spark reads these settings in whole MiB. A text that it would refuse gives null.
+    """
+    text = F.lower(F.trim(setting))
+    unit = F.regexp_extract(text, "^[0-9]+([a-z]*)$", 1)
+    size = F.when(unit == "", F.lit(MIB)).when(unit == "b", F.lit(1))
+    for power, letter in enumerate("kmgtp", 1):
+        size = size.when(unit.isin(letter, letter + "b"), F.lit(1024**power))
+    whole = F.try_multiply(F.regexp_extract(text, "^([0-9]+)[a-z]*$", 1).try_cast("long"), size.cast("long"))
+    return whole - whole % MIB
+
+
+def executor_memory_need(task_memory: DataFrame, environments: DataFrame) -> DataFrame:
+    """The most execution memory that one executor of a run held at once, next to what was requested.
+
+    Every attempt, also a failed one, holds its peak from its launch until just before its finish.
+    """
+    keys = ["run_id", "executor_id"]
+    changes = hourly_changes(task_memory.filter("bytes > 0"), keys, "launch_ms", "finish_ms", "bytes")
+    so_far = Window.partitionBy(*keys, "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = changes.select(*keys, "at", F.sum("change").over(so_far).alias("held")).filter("held > 0")
+    # The smallest: most bytes first, then the earliest moment, then the smallest id.
+    most = levels.groupBy("run_id").agg(F.min(F.struct((-F.col("held")).alias("less"), "at", "executor_id")).alias("m"))
+    setting = memory_bytes(F.col("properties")["spark.executor.memory"])
+    requested = environments.groupBy("run_id").agg(F.max(setting).alias("requested_bytes"))
+    out = task_memory.select("run_id").distinct().join(most, "run_id", "left").join(requested, "run_id", "left").select(
+        "run_id", "m.executor_id", F.col("m.at").alias("peak_ms"), F.coalesce(-F.col("m.less"), F.lit(0)).alias("peak_bytes"), "requested_bytes"
+    )
+    return out.withColumn("used", F.when(F.col("requested_bytes") != 0, F.col("peak_bytes") / F.col("requested_bytes")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
 from wallclock.functions import events as ev
-from wallclock.operators import checks, compare, driver, jobs_and_stages, parse, phases, resources, stats, summaries, tasks, timeline
+from wallclock.operators import checks, compare, driver, jobs_and_stages, parse, phases, resources, settings, stats, summaries, tasks, timeline
 from wallclock.sources import catalog
 from wallclock.sources.shared import shared_folder
 from wallclock.sources.tables import read_table, read_tables
@@ -213,6 +213,14 @@ class Profile:
     def task_hosts_and_shuffles(self) -> DataFrame:
         return parse.task_hosts_and_shuffles(self.lines_of(ev.TASK_END))
 
+    @cached_property
+    def environments(self) -> DataFrame:
+        return parse.environments(self.lines_of(ev.ENVIRONMENT_UPDATE))
+
+    @cached_property
+    def task_memory(self) -> DataFrame:
+        return parse.task_memory(self.lines_of(ev.TASK_END))
+
     # Stages and tasks -----------------------------------------------------
 
     @cached_property
@@ -456,6 +464,22 @@ class Profile:
     def gc_share(self) -> DataFrame:
         return resources.gc_share(self.task_table)
 
+    @cached_property
+    def executor_memory_need(self) -> DataFrame:
+        return resources.executor_memory_need(self.task_memory, self.environments)
+
+    @cached_property
+    def wall_clock_by_phase(self) -> DataFrame:
+        return resources.wall_clock_by_phase(self.task_events, self.assign_phase, self.app_bounds)
+
+    @cached_property
+    def settings_comparison(self) -> DataFrame:
+        return settings.settings_comparison(self.environments, self.runs, self.app_bounds)
+
+    @cached_property
+    def unfinished_runs(self) -> DataFrame:
+        return checks.unfinished_runs(self.lines, self.app_events)
+
     @cached_property
     def stage_critical_path(self) -> DataFrame:
         return jobs_and_stages.stage_critical_path(self.stage_table, self.stage_parents, self.job_events, self.app_bounds)

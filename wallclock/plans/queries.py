@@ -333,6 +333,22 @@ def chart_bucket_selection(spark, folder):
     return _p(spark, folder).chart_bucket_selection
 
 
+def executor_memory_need(spark, folder):
+    return _p(spark, folder).executor_memory_need
+
+
+def wall_clock_by_phase(spark, folder):
+    return _p(spark, folder).wall_clock_by_phase
+
+
+def settings_comparison(spark, folder):
+    return _p(spark, folder).settings_comparison
+
+
+def unfinished_runs(spark, folder):
+    return _p(spark, folder).unfinished_runs
+
+
 def run_regressions(spark, folder):
     return _p(spark, folder).run_regressions
 
