@@ -29,6 +29,11 @@ def run_id_from_path(path: Column) -> Column:
     return F.when(rolled != "", rolled).otherwise(plain)
 
 
+def log_location(path: Column) -> Column:
+    """Where the log that a file belongs to lies: its rolled-log folder, or the file itself."""
+    return F.when(F.regexp_extract(path, _ROLLED_DIR, 1) != "", F.regexp_replace(path, r"/[^/]*$", "")).otherwise(path)
+
+
 def segment_from_path(path: Column) -> Column:
     """Segment number of a rolled-log file, null for plain logs."""
     rolled = F.regexp_extract(path, _ROLLED_DIR, 1)

@@ -62,3 +62,12 @@ def unmapped_call_sites(phases: DataFrame, durations: DataFrame, runs: DataFrame
         F.count_distinct("run_id").alias("run_count"),
         (F.sum("duration_ms") / F.lit(1000.0)).alias("total_s"),
     )
+
+
+def likeliest_workload(stage_table: DataFrame, phase_rules: DataFrame) -> DataFrame:
+    """Per run, the workload whose phase rules match the most of its stages; ties go to the smaller name."""
+    stages = stage_table.select("run_id", "stage_id", call_site(F.col("stage_name")).alias("call_site"))
+    rules = phase_rules.select("algo", "call_site", F.col("stage_id").alias("only_stage"))
+    matches = stages.join(rules, "call_site").filter("only_stage is null or only_stage = stage_id").select("run_id", "stage_id", "algo").distinct()
+    counts = matches.groupBy("run_id", "algo").agg(F.count("*").alias("n"))
+    return counts.groupBy("run_id").agg(F.min(F.struct(-F.col("n"), "algo")).alias("best")).select("run_id", "best.algo")

@@ -140,6 +140,13 @@ def write_run_summary(p: Profile, out: str) -> DataFrame:
     return _read(p.spark, os.path.join(out, "run_summary"), df.schema)
 
 
+def write_complete_run_catalog(p: Profile, out: str) -> DataFrame:
+    """Write the completed catalogue; its rows can be used as the runs of another profile."""
+    df = p.complete_run_catalog
+    _write(df, os.path.join(out, "complete_run_catalog"))
+    return _read(p.spark, os.path.join(out, "complete_run_catalog"), df.schema)
+
+
 # Saved profiles --------------------------------------------------------------
 #
 # breakdown/version=N holds the rows that version N computed, by algo, and

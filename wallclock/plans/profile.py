@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wallclock.functions import buckets as B
 from wallclock.functions import events as ev
+from wallclock.functions.paths import log_location
 from wallclock.operators import checks, compare, driver, jobs_and_stages, parse, phases, resources, settings, stats, summaries, tasks, timeline
 from wallclock.sources import catalog
 from wallclock.sources.shared import shared_folder
@@ -355,6 +356,23 @@ class Profile:
     def orphan_logs(self) -> DataFrame:
         return catalog.orphan_logs(self.event_lines, self.runs)
 
+    @cached_property
+    def complete_run_catalog(self) -> DataFrame:
+        """The catalogue with every log in it, and workloads and cluster sizes found in the logs.
+
+        Only logs whose workload or size isn't known are decoded. They are told apart by
+        path, since two of them may carry the same application id.
+        """
+        place = log_location(F.col("log_path"))
+        new = self.orphan_logs.select("run_id", F.lit(None).cast("string").alias("algo"), F.lit(None).cast("int").alias("nodes"), place.alias("path")).distinct()
+        every = self.runs.withColumn("registered", F.lit(True)).unionByName(new.withColumn("registered", F.lit(False)))
+        unknown = every.filter("algo is null or nodes is null").select("path").distinct()
+        logs = Profile(self.event_lines, unknown.select(F.col("path").alias("run_id"), F.lit(None).cast("string").alias("algo"), F.lit(None).cast("int").alias("nodes"), "path"))
+        hosts = logs.executor_events.filter(F.col("event") == ev.EXECUTOR_ADDED).groupBy("run_id").agg(F.count_distinct("host").cast("int").alias("hosts"))
+        found = phases.likeliest_workload(logs.stage_table, self.phase_rules)
+        out = every.join(hosts.withColumnRenamed("run_id", "path"), "path", "left").join(found.toDF("path", "likeliest"), "path", "left")
+        return out.select("run_id", "path", F.coalesce("algo", "likeliest").alias("algo"), F.coalesce("nodes", F.nullif("hosts", F.lit(0))).alias("nodes"), "registered")
+
     @cached_property
     def parse_events(self) -> DataFrame:
         return parse.parse_events(self.routed_lines)

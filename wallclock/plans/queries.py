@@ -43,6 +43,10 @@ def orphan_logs(spark, folder):
     return _p(spark, folder).orphan_logs
 
 
+def complete_run_catalog(spark, folder):
+    return jobs.write_complete_run_catalog(_p(spark, folder), jobs.output_dir(spark, "complete_run_catalog", folder))
+
+
 def parse_events(spark, folder):
     return _p(spark, folder).parse_events
 
