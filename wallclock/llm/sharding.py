@@ -1,8 +1,9 @@
 """Shards of nearly equal size, cut from the key order at sampled splitters.
 
 A size-weighted sample of keys gives splitters at equal shares of the bytes, and
-records are range-partitioned between them. Sums of the ranges place each range in
-the whole order; a shard boundary that falls into a range subdivides it. Records with
+records are range-partitioned between them. Ranges that hold too many records are
+subdivided at quantiles of a sample of their own. Sums of the ranges place each range in
+the whole order; a shard boundary may fall into the middle of a range. Records with
 equal texts have equal keys and stand side by side; ids break the tie, so a group of
 any size can be cut and never meets in one task.
 """
@@ -22,6 +23,8 @@ RECORD_BYTES = 16
 RANGE_RECORDS = 200_000
 #: Keys drawn for each range; a range then holds up to about twice its share.
 SAMPLES_PER_RANGE = 50
+#: Ranges cut at first, which bounds the sample that the driver sorts. Larger ones are subdivided by the executors.
+FIRST_RANGES = 1024
 
 
 def _position(key: Column, tie: Column) -> Column:
@@ -51,6 +54,18 @@ def _range_of(bounds: list[int]):
     return assign
 
 
+def subdivided(records: DataFrame, bounds: list[int], range_records: int = RANGE_RECORDS) -> list[int]:
+    """bounds, and further positions that cut each range of more than range_records records into parts of about that many."""
+    ranged = records.select("doc_id", "position").mapInArrow(_range_of(bounds), "doc_id long, position long, range int")
+    parts = F.ceil(F.count("*") / range_records).cast("int")
+    full = ranged.groupBy("range").agg(parts.alias("parts")).filter("parts > 1")
+    drawn = ranged.filter(F.pmod(F.xxhash64("position", "doc_id"), F.lit(range_records)) < SAMPLES_PER_RANGE)
+    keys = drawn.groupBy("range").agg(F.sort_array(F.collect_list("position")).alias("keys"))
+    cut = lambda i: F.get("keys", F.floor(F.size("keys") * i / F.col("parts")).cast("int"))
+    cuts = keys.join(full, "range").select(F.explode(F.transform(F.sequence(F.lit(1), F.col("parts") - 1), cut)).alias("cut"))
+    return sorted({*bounds, *cuts.distinct().toArrow()["cut"].to_pylist()})
+
+
 def shard_by_size(docs: DataFrame, shards: int, range_records: int = RANGE_RECORDS) -> DataFrame:
     """Put every row of docs (doc_id, text) into one of the shards, nearly equal in bytes.
 
@@ -66,8 +81,9 @@ def shard_by_size(docs: DataFrame, shards: int, range_records: int = RANGE_RECOR
         _position(F.xxhash64(text), F.struct("doc_id")).alias("position"),
     )
     records = written(records, "shard-records")
-    ranges = 1 + max(shards, records.count() // range_records)
-    bounds = splitters(records, ranges) if records.head(1) else []
+    n = records.count()
+    ranges = 1 + min(FIRST_RANGES, max(shards, n // range_records))
+    bounds = subdivided(records, splitters(records, ranges), range_records) if n else []
     fields = records.withColumn("range", F.lit(0)).schema
     ranged = written(records.mapInArrow(_range_of(bounds), fields), "shard-ranges")
     # One row per range: a few hundred thousand at most, even for hundreds of billions of records.
