@@ -54,6 +54,23 @@ def test_ingest_in_any_order_with_repeats_and_a_stop(spark, tmp_path, monkeypatc
     assert rows(ingest.table_df()) == whole
 
 
+def test_ingest_reads_only_the_runs_of_a_batch(spark, tmp_path):
+    """A rolled log's next segment is compared with its own run alone, by stored fingerprints."""
+    runs = catalogue(spark, ("1", "a"), ("2", "a"), ("3", "a"))
+    first = log(spark, "1", "2").withColumn("log_path", F.concat("log_path", F.lit("/events_1")))
+    later = log(spark, "1", "3").withColumn("log_path", F.concat("log_path", F.lit("/events_2")))
+    more = spark.createDataFrame([("/h/1/events_2", E.app_end(6000))], "log_path string, line string")
+    ingest = jobs.IncrementalIngest(spark, str(tmp_path))
+    ingest.process(first, runs)
+    had = ingest.lines_had(spark.createDataFrame([("/h/1/events_2", "1"), ("/h/3/events_2", "3")], jobs.FILES_SCHEMA))
+    assert {r.run_id for r in had.collect()} == {"1"}
+    scan = next(x for x in had._jdf.queryExecution().toString().splitlines() if "FileScan" in x and "fp1" in x)
+    assert "dynamicpruning" in scan and "line:" not in scan
+    ingest.process(later.union(more), runs)
+    whole = jobs.ingest_event_logs(Profile(first.union(later).union(more), runs), str(tmp_path / "whole"))
+    assert rows(ingest.table_df()) == rows(whole)
+
+
 def test_refresh_equals_a_fresh_profile(spark, tmp_path):
     lines, out = log(spark, "1", "2", "3"), str(tmp_path / "saved")
     jobs.profile_runs(Profile(lines, catalogue(spark, ("1", "a"), ("2", "b"), ("3", "c"))), out)

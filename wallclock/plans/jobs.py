@@ -16,7 +16,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallclock.functions.events import fingerprint
 from wallclock.operators import checks
 from wallclock.plans.profile import Profile
 from wallclock.sources.catalog import file_runs
@@ -24,6 +23,9 @@ from wallclock.sources.shared import shared_folder
 
 PROFILE_SCHEMA = "run_id string, algo string, nodes int, statistic string, bucket string, ns bigint, seconds double, share double"
 INGEST_SCHEMA = "run_id string, line string, event string, stage_id bigint, task_id bigint, corrupt boolean"
+FILES_SCHEMA = "log_path string, run_id string"
+# Fingerprints are stored with the lines, so that later batches needn't read the lines again.
+EVENTS_SCHEMA = INGEST_SCHEMA + ", fp1 bigint, fp2 bigint"
 PROFILE_COLUMNS = ["run_id", "algo", "nodes", "statistic", "bucket", "ns", "seconds", "share"]
 INGEST_COLUMNS = ["run_id", "line", "event", "stage_id", "task_id", "corrupt"]
 
@@ -237,21 +239,28 @@ class IncrementalIngest:
         rows = _read(self.spark, os.path.join(self.out, table), schema + ", version bigint")
         return rows.filter(F.col("version") <= last).drop("version")
 
+    def lines_had(self, files: DataFrame) -> DataFrame:
+        """run_id and fingerprint of the lines held of the runs that ``files`` belong to.
+
+        Events are stored by run, and only the folders of runs that had files before are read.
+        """
+        known = self._rows("files", FILES_SCHEMA).join(files, "run_id", "left_semi").select("run_id").distinct()
+        return self._rows("events", EVENTS_SCHEMA).select("run_id", "fp1", "fp2").join(known, "run_id", "left_semi")
+
     def process(self, batch_lines: DataFrame, runs: DataFrame) -> None:
         """Add the files of ``batch_lines`` that belong to registered runs and are new.
 
         Files of other runs aren't recorded, so they can be fed again once their run is registered.
         """
         version = last_version(self.spark, self.out) + 1
-        owned = file_runs(batch_lines, runs).select("log_path").distinct()
+        owned = file_runs(batch_lines, runs).select("log_path", "run_id").distinct()
         files = _part(self.out, "files", version)
-        _write(owned.join(self._rows("files", "log_path string"), "log_path", "left_anti"), files)
-        new = _read(self.spark, files, "log_path string")
+        _write(owned.join(self._rows("files", FILES_SCHEMA), "log_path", "left_anti"), files)
+        new = _read(self.spark, files, FILES_SCHEMA)
         if new.isEmpty():
             return
         fresh = Profile(batch_lines.join(new, "log_path", "left_semi"), runs).parsed_lines
-        had = self._rows("events", INGEST_SCHEMA).select("run_id", *fingerprint(F.col("line")))
-        fresh = fresh.join(had, ["run_id", "fp1", "fp2"], "left_anti").select(*INGEST_COLUMNS)
+        fresh = fresh.join(self.lines_had(new), ["run_id", "fp1", "fp2"], "left_anti").select(*INGEST_COLUMNS, "fp1", "fp2")
         _write(fresh, _part(self.out, "events", version), ["run_id"])
         written = _read(self.spark, _part(self.out, "events", version), INGEST_SCHEMA)
         _write(written.filter("corrupt").select("run_id", "line"), _part(self.out, "quarantine", version))

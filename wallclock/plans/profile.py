@@ -96,6 +96,8 @@ class Profile:
     def input_digest(self) -> str | None:
         """Digest of the files behind the lines and the catalogue, if file-backed."""
         import hashlib
+        import os
+        from urllib.parse import unquote
 
         files = []
         try:
@@ -108,10 +110,15 @@ class Profile:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         h = hashlib.sha1()
         h.update(f"{self.event_lines.semanticHash()}|{self.runs.semanticHash()}\n".encode())
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        folders: dict[str, set[str]] = {}
+        for f in map(unquote, files):
+            folders.setdefault(os.path.dirname(f), set()).add(os.path.basename(f))
+        for folder, names in sorted(folders.items()):  # one listing each, however many files it holds
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            found = {st.getPath().getName(): st for st in path.getFileSystem(conf).listStatus(path)}
+            for name in sorted(names):
+                st = found[name]
+                h.update(f"{folder}/{name}|{st.getLen()}|{st.getModificationTime()}\n".encode())
         return h.hexdigest()[:16]
 
     def materialized(self, root: str | None = None) -> "Profile":
