@@ -18,6 +18,8 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from wallclock.llm.texts import give_back
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2**31 - 1)
 #: Pieces of more bytes than this are merged one by one, with a heap.
@@ -225,6 +227,8 @@ def encode_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
                 ids = encoder.encode_all([text or "" for text in part.column("text").to_pylist()])
                 decoded = [encoder.vocabulary.decode(own) for own in ids]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+        del encoder
+        give_back()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary, decoded binary")

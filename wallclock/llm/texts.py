@@ -5,6 +5,7 @@ Words are runs of characters other than space and U+0009 to U+000D. Hashes are
 every task. Work goes chunk by chunk, which bounds the memory a long batch needs.
 """
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -13,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+#: Text hashed at once; each byte takes about 80 for a moment.
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
@@ -80,6 +82,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def give_back() -> None:
+    """Return freed memory to the system. A Python worker waits for its next task with all that it doesn't give back."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library holds on to it
+    if trim:
+        trim(0)
+
+
 def chunks(offsets: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of documents of up to most bytes, or of one longer document."""
     at, n = 0, len(offsets) - 1
@@ -87,6 +97,7 @@ def chunks(offsets: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int,
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
         yield at, min(end, n)
         at = end
+    give_back()
 
 
 def words_of(texts: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> Iterator[Words]:
