@@ -125,3 +125,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.95 and all(0 <= r.score <= 1 for r in rows)
     with pytest.raises(ValueError):
         toxicity.train(docs, labels.filter("toxic = 0"))
+
+
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    # Made-up words stand for insults. One of them occurs only in the last texts by hash.
+    monkeypatch.setattr(toxicity, "PART_WORDS", 40_000, raising=False)
+    rng = random.Random(12)
+    order = [r.id for r in spark.range(12_000).orderBy(F.xxhash64("id")).collect()]
+    insults = {doc: "zonk" if i >= 10_000 else "blarg" for i, doc in enumerate(order) if i % 5 == 0}
+    text = lambda insult: " ".join([*(f"w{rng.randrange(500)}" for _ in range(7)), insult or "fine"])
+    docs = documents(spark, [*(text(insults.get(i)) for i in range(12_000)), *(text("zonk") for _ in range(50)), *(text(None) for _ in range(50))])
+    labels = spark.createDataFrame([(i, int(i in insults)) for i in range(12_000)], "doc_id long, toxic int")
+    classifier = toxicity.train(docs, labels)
+    rows = docs.filter("doc_id >= 12000").select("doc_id", toxicity.score(F.col("text"), classifier, docs).alias("score")).collect()
+    assert np.mean([(r.score >= 0.7) == (r.doc_id < 12_050) for r in rows]) > 0.95
