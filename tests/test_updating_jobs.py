@@ -54,6 +54,24 @@ def test_ingest_in_any_order_with_repeats_and_a_stop(spark, tmp_path, monkeypatc
     assert rows(ingest.table_df()) == whole
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Small tables are spread over as many tasks as large ones."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.unset(key)
+
+
+def test_ingest_writes_one_file_for_a_run(spark, tmp_path, uncoalesced):
+    runs = catalogue(spark, ("1", "a"), ("2", "a"), ("3", "a"))
+    jobs.ingest_event_logs(Profile(log(spark, "1", "2", "3"), runs), str(tmp_path / "whole"))
+    files = [p.parent.name for p in (tmp_path / "whole" / "events").rglob("*.parquet")]
+    assert sorted(files) == ["run_id=1", "run_id=2", "run_id=3"]
+    bad = spark.read.parquet(str(tmp_path / "whole" / "quarantine")).collect()
+    assert sorted((r.run_id, r.log_path, r.line) for r in bad) == [(r, f"/h/{r}", '{"Event":"cut') for r in "123"]
+
+
 def test_ingest_reads_only_the_runs_of_a_batch(spark, tmp_path):
     """A rolled log's next segment is compared with its own run alone, by stored fingerprints."""
     runs = catalogue(spark, ("1", "a"), ("2", "a"), ("3", "a"))
