@@ -72,6 +72,13 @@ def test_ingest_writes_one_file_for_a_run(spark, tmp_path, uncoalesced):
     assert sorted((r.run_id, r.log_path, r.line) for r in bad) == [(r, f"/h/{r}", '{"Event":"cut') for r in "123"]
 
 
+def test_each_batch_writes_one_file_for_a_run(spark, tmp_path, uncoalesced):
+    runs = catalogue(spark, ("1", "a"), ("2", "a"), ("3", "a"))
+    jobs.IncrementalIngest(spark, str(tmp_path)).process(log(spark, "1", "2", "3"), runs)
+    files = [p.parent.name for p in (tmp_path / "events").rglob("*.parquet")]
+    assert sorted(files) == ["run_id=1", "run_id=2", "run_id=3"]
+
+
 def test_ingest_reads_only_the_runs_of_a_batch(spark, tmp_path):
     """A rolled log's next segment is compared with its own run alone, by stored fingerprints."""
     runs = catalogue(spark, ("1", "a"), ("2", "a"), ("3", "a"))
