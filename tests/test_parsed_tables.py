@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from wallclock import Profile
+from wallclock.functions.buckets import merge_same_named
 from wallclock.operators.parse import decoded
 
 
@@ -19,3 +22,9 @@ def test_lines_are_decoded_if_they_are_one_object(spark):
     rows = decoded(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "valid", "j.`Stage ID`", "j.Event").collect()
     assert {r[0]: r[2] for r in rows} == lines
     assert [r[0] for r in rows if r.valid] == [r[0] for r in rows if r.Event == "E"] == [event, '{"Event":"E","Stage ID":"x"}']
+
+
+def test_buckets_without_a_name_twice_are_not_merged_one_by_one(spark):
+    df = spark.createDataFrame([([("a", 1), ("b", 2)],), ([("a", 1), (None, 2), ("a", 3), (None, 4)],)], "p array<struct<bucket:string,ns:bigint>>")
+    rows = df.select(merge_same_named(F.col("p")).alias("m")).collect()
+    assert [[tuple(x) for x in r.m] for r in rows] == [[("a", 1), ("b", 2)], [("a", 4), (None, 6)]]
