@@ -1,4 +1,4 @@
-"""Parsed tables are written when they are read."""
+"""Parsed tables are written when they are read, and tasks are ranked no more often than needed."""
 
 import os
 
@@ -15,6 +15,12 @@ def test_a_query_parses_only_what_it_reads(spark, sf_small, tmp_path):
     assert set(os.listdir(p.kept_in)) == {"file_runs", "task_memory"}
 
 
+def test_executor_lanes_rank_each_task_once(spark, sf_small):
+    p = Profile.from_folder(spark, sf_small).materialized()
+    ranked = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("row_number()")
+    assert ranked(p.executor_timeline) == ranked(p.executor_summary) > 0
+
+
 def test_lines_are_decoded_if_they_are_one_object(spark):
     # Lines made up for this test; some are broken on purpose.
     event = '{"Event":"E","Stage ID":3}'
