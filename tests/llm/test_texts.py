@@ -139,3 +139,37 @@ def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
     classifier = toxicity.train(docs, labels)
     rows = docs.filter("doc_id >= 12000").select("doc_id", toxicity.score(F.col("text"), classifier, docs).alias("score")).collect()
     assert np.mean([(r.score >= 0.7) == (r.doc_id < 12_050) for r in rows]) > 0.95
+
+
+def test_labelled_texts_are_found_where_they_lie(spark):
+    docs = documents(spark, [f"text {i}" for i in range(3000)]).select(F.col("doc_id").cast("string").alias("doc_id"), "text", "lang")
+    known = docs.filter("doc_id % 3 = 0").select("doc_id", F.lit(1).alias("toxic"))
+    found = toxicity.likely_in(docs, known)
+    ids = {int(r.doc_id) for r in found.collect()}
+    assert ids >= set(range(0, 3000, 3)) and len(ids) < 1010
+    # What is exchanged is made of the labels; texts are not.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_labels_meet_words_in_as_many_parts_as_asked(spark):
+    words = spark.createDataFrame([("a", "en", b"1"), ("b", None, b""), ("c", "en", b"3"), (None, "en", b"4")], "doc_id string, lang string, words binary")
+    known = spark.createDataFrame([("a", 1), ("b", 0), ("b", 1), ("d", 0)], "doc_id string, toxic int")
+    rows = toxicity.with_labels(words, known, 2)
+    assert sorted((r.toxic, bytes(r.words)) for r in rows.collect()) == [(0, b""), (1, b""), (1, b"1")]
+    assert rows.rdd.getNumPartitions() == 2
+
+
+def test_toxicity_training_moves_no_texts(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(toxicity, "written", lambda df, name: moved.append(df) or df)
+    monkeypatch.setattr(toxicity, "PASSES", 1)
+    docs = documents(spark, ["fine", "zonk"] * 20)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity.train(docs, docs.select("doc_id", (F.col("text") == "zonk").cast("int").alias("toxic")))
+        plan = moved[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
