@@ -3,7 +3,7 @@
 import json
 
 from wallclock.functions import events as ev
-from wallclock.operators.checks import time_metrics
+from wallclock.operators.checks import metric_catalog, time_metrics
 
 
 def test_metrics_of_all_depths_are_shuffled_once(spark):
@@ -28,3 +28,12 @@ def test_metrics_of_all_depths_are_shuffled_once(spark):
         ("r", 1, *launch), ("r", 2, *launch),
     ]
     assert plan.count("Exchange hashpartitioning") == 2  # the lines' metrics and the tasks, once each
+
+
+def test_catalogue_counts_no_broken_lines(spark):
+    # A line made up for this test: two events run together, as a torn write may leave them.
+    event = json.dumps({"Event": ev.TASK_END, "Task Info": {"Task ID": 1, "Launch Time": 10}})
+    lines = spark.createDataFrame([("r", event), ("r", event + event)], "run_id string, line string")
+    tasks = spark.createDataFrame([("r", 1)], "run_id string, task_id long")
+    rows = metric_catalog(time_metrics(lines, tasks)).collect()
+    assert [tuple(r) for r in rows] == [("Task Info.Launch Time", "epoch_ms", 1, 1, 10, 10)]
