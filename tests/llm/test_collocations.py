@@ -2,9 +2,11 @@
 
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from wallclock.llm import collocations
 
@@ -59,3 +61,19 @@ def test_pairs_in_dense_and_sparse_tiles(monkeypatch):
     for dense in (100, 10**9):
         monkeypatch.setattr(collocations, "DENSE", dense)
         assert {(a, b): n for a, b, n in zip(*(x.tolist() for x in collocations.count_pairs(left, right)))} == want
+
+
+def test_parts_of_a_text_are_not_held_together(monkeypatch):
+    monkeypatch.setattr(collocations, "WORDS", 100)
+    monkeypatch.setattr(collocations, "ROWS", 30)
+    earlier = []
+
+    def count(part):
+        assert all(hashes() is None for hashes in earlier)
+        earlier.append(weakref.ref(part.hashes))
+        return collocations._count_words(part)
+
+    texts = [pa.record_batch({"lang": ["en"] * 60, "text": [f"a{i} b{i} c" for i in range(60)]}) for _ in range(4)]
+    found = list(collocations.by_part(count)(iter(texts)))
+    assert len(earlier) == 4 and max(batch.num_rows for batch in found) == 30
+    assert sum(sum(batch.column("n").to_pylist()) for batch in found) == 4 * 180
