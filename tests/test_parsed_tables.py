@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from wallclock import Profile
 from wallclock.functions.buckets import merge_same_named
 from wallclock.operators.parse import decoded
+from wallclock.plans import profile
+from wallclock.sources import tables
 
 
 def test_a_query_parses_only_what_it_reads(spark, sf_small, tmp_path):
@@ -15,6 +17,16 @@ def test_a_query_parses_only_what_it_reads(spark, sf_small, tmp_path):
     assert set(os.listdir(p.kept_in)) == {"file_runs", "task_memory"}
 
 
+def test_logs_are_parsed_in_small_splits(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SPLIT_BYTES", 1 << 12)
+    seen, build = [], profile.catalog.file_runs
+    monkeypatch.setattr(profile.catalog, "file_runs", lambda lines, runs: seen.append(lines.rdd.getNumPartitions()) or build(lines, runs))
+    p = Profile.from_folder(spark, sf_small).materialized(str(tmp_path))
+    assert p.file_runs.count()
+    # Elsewhere the session's own size counts.
+    assert seen[0] > Profile.from_folder(spark, sf_small).event_lines.rdd.getNumPartitions()
+
+
 def test_executor_lanes_rank_each_task_once(spark, sf_small):
     p = Profile.from_folder(spark, sf_small).materialized()
     ranked = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("row_number()")
