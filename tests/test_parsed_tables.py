@@ -27,6 +27,12 @@ def test_logs_are_parsed_in_small_splits(spark, sf_small, tmp_path, monkeypatch)
     assert seen[0] > Profile.from_folder(spark, sf_small).event_lines.rdd.getNumPartitions()
 
 
+def test_both_metric_tables_come_from_one_walk_over_the_lines(spark, sf_small, tmp_path):
+    assert Profile.from_folder(spark, sf_small).materialized(str(tmp_path)).time_metrics.count()
+    catalogue = Profile.from_folder(spark, sf_small).materialized(str(tmp_path)).metric_catalog
+    assert "MapInArrow" not in catalogue._jdf.queryExecution().optimizedPlan().toString() and catalogue.count()
+
+
 def test_executor_lanes_rank_each_task_once(spark, sf_small):
     p = Profile.from_folder(spark, sf_small).materialized()
     ranked = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("row_number()")
